@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasfold.functions.text import BYTE_ORDER_MARK, count_char, split_csv_fields
+from atlasfold.operators.util import materialize
 
 
 @dataclass(frozen=True)
@@ -139,6 +140,8 @@ def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifest
             F.lit(0),
         ),
     )
+    # The block table is small; saving it keeps the plans that reuse it small.
+    prefix = materialize(prefix)
 
     status_base = prefix.groupBy("manifest_id").agg(
         F.sum("n_rec").alias("n_records"),
@@ -195,7 +198,11 @@ def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifest
         )
         .select("manifest_id", "blk", "row_idx", "text")
     )
-    logical = single.unionByName(spanning).withColumn("fields", split_csv_fields(F.col("text")))
+    logical = materialize(
+        single.unionByName(spanning).select(
+            "manifest_id", "blk", "row_idx", split_csv_fields(F.col("text")).alias("fields")
+        )
+    )
 
     headers = logical.where(F.col("row_idx") == 1).select(
         "manifest_id", F.col("fields").alias("header"), F.size("fields").alias("n_header")
@@ -254,6 +261,7 @@ def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifest
             F.coalesce(F.col("n_long_rows"), F.lit(0)).cast("long").alias("n_long_rows"),
         )
     )
+    status = materialize(status)
     return ParsedManifests(rows=rows, headers=headers, status=status, blocks=blocks)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.functions.text import sanitize_name
-from atlasfold.operators.util import bounded_broadcast
 
 PROVENANCE = ("center", "manifest_id", "version")
 ASSAY_COLUMNS = ("File_Size", "md5", "Cloud_Storage_Path", "Data_Release", "CDS_Release")
@@ -70,21 +69,20 @@ def catalog_columns(layouts: DataFrame, config: ConsolidationConfig = DEFAULT_CO
 def column_descriptions(
     names: DataFrame, model: DataFrame, notes: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """name, description, source ('model', 'notes' or 'default')."""
-    limit = config.broadcast_row_limit
-    by_attribute = bounded_broadcast(
+    """name, description, source ('model', 'notes' or 'default').
+
+    The model and the notes are dictionary-sized inputs whose size is checked
+    when read, so their lookups are broadcast.
+    """
+    by_attribute = F.broadcast(
         model.groupBy(F.col("Attribute").alias("name")).agg(
             F.min_by("Description", "model_pos").alias("model_text")
-        ),
-        limit,
-        "data model",
+        )
     )
-    noted = bounded_broadcast(
+    noted = F.broadcast(
         notes.groupBy(F.col("column_name").alias("name")).agg(
             F.first("description").alias("notes_text")
-        ),
-        limit,
-        "column notes",
+        )
     )
     described = names.select("name").distinct().join(by_attribute, "name", "left").join(
         noted, "name", "left"

@@ -105,11 +105,8 @@ def conformed_rows(parsed: ParsedManifests, per_manifest: DataFrame, config: Con
 
 def conformed_cells(rows: DataFrame, resolved_ordered: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Long form: one row per data row and attribute of its component."""
-    names = bounded_broadcast(
-        resolved_ordered.select("component", "ordinal", "attribute"),
-        config.broadcast_row_limit,
-        "attributes",
-    )
+    # Attribute names per component: at most components times model items.
+    names = F.broadcast(resolved_ordered.select("component", "ordinal", "attribute"))
     cells = rows.select(
         "manifest_id",
         "row_no",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.functions.storage import cloud_scheme, cloud_storage_path
-from atlasfold.operators.util import bounded_broadcast
 
 ACTIVE_FILE_COLUMNS = (
     "id",
@@ -96,13 +95,15 @@ def manifests_by_project(picks: DataFrame) -> DataFrame:
 
 
 def center_names(projects: DataFrame, centers: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """projectId, project_name and whether that name is exactly an allowed center."""
-    allowed = bounded_broadcast(
+    """projectId, project_name and whether that name is exactly an allowed center.
+
+    Both inputs are dictionary-sized configuration tables (their size is
+    checked when they are read), so the result is broadcast where it is joined.
+    """
+    allowed = F.broadcast(
         centers.select(F.col("center_name").alias("name")).distinct().withColumn(
             "is_center", F.lit(True)
-        ),
-        config.broadcast_row_limit,
-        "centers",
+        )
     )
     return projects.select("projectId", "name").join(allowed, "name", "left").select(
         "projectId",
@@ -112,8 +113,7 @@ def center_names(projects: DataFrame, centers: DataFrame, config: ConsolidationC
 
 
 def manifest_center_names(picks: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
-    named = bounded_broadcast(names, config.broadcast_row_limit, "projects")
-    return picks.join(named, "projectId", "left").select(
+    return picks.join(F.broadcast(names), "projectId", "left").select(
         "manifest_id",
         "parentId",
         "projectId",
@@ -124,9 +124,7 @@ def manifest_center_names(picks: DataFrame, names: DataFrame, config: Consolidat
 
 def chosen_manifests(picks: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """The manifests a run reads: chosen per folder, of allowed centers only."""
-    named = bounded_broadcast(
-        names.where(F.col("is_center")), config.broadcast_row_limit, "projects"
-    )
+    named = F.broadcast(names.where(F.col("is_center")))
     return picks.join(named, "projectId").select(
         "manifest_id",
         "parentId",
@@ -147,9 +145,7 @@ def cloud_storage_paths(active: DataFrame) -> DataFrame:
 
 def center_files(active: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Active files of projects whose name is an allowed center, with that name."""
-    named = bounded_broadcast(
-        names.where(F.col("is_center")), config.broadcast_row_limit, "projects"
-    )
+    named = F.broadcast(names.where(F.col("is_center")))
     return active.join(named, "projectId").withColumnRenamed("project_name", "center")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasfold.functions.storage import cloud_storage_path
-from atlasfold.operators.util import null_safe_left_join
+from atlasfold.operators.util import bounded_broadcast, null_safe_left_join
 
 
 def file_facts(active: DataFrame) -> DataFrame:
@@ -46,10 +46,22 @@ def join_file_facts(rows: DataFrame, active: DataFrame, key: str = "entity_id")
     return matched.unionByName(unmatched)
 
 
-def join_releases(rows: DataFrame, released: DataFrame, key: str, with_cds: bool = True) -> DataFrame:
+def null_key_releases(released: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Release rows whose entityId is null, hinted for broadcast if few."""
+    return bounded_broadcast(released.where(F.col("entityId").isNull()), max_rows, "null-keyed releases")
+
+
+def join_releases(
+    rows: DataFrame,
+    released: DataFrame,
+    key: str,
+    with_cds: bool = True,
+    nulls: DataFrame | None = None,
+) -> DataFrame:
     """One row per release row whose entityId equals the key, null-safe."""
     cols = [F.col("entityId").alias("rel_entity_id"), "Data_Release"]
     if with_cds:
         cols.append("CDS_Release")
     rel = released.select(*cols)
-    return null_safe_left_join(rows, rel, key, "rel_entity_id")
+    rel_nulls = None if nulls is None else nulls.select(*cols)
+    return null_safe_left_join(rows, rel, key, "rel_entity_id", right_nulls=rel_nulls)

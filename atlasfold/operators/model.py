@@ -70,27 +70,29 @@ def model_list_items(model: DataFrame) -> DataFrame:
 
 
 class ModelIndex:
-    """First entries and their list items, keyed for label lookups."""
+    """First entries and their list items, keyed for label lookups.
 
-    def __init__(self, model: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG):
+    The model's row count is checked once (by the caller, or here when
+    ``checked`` is false); every derived table is at most the model's size
+    times its list lengths and is broadcast.
+    """
+
+    def __init__(self, model: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, checked: bool = True):
         self.config = config
-        limit = config.broadcast_row_limit
-        self.first = bounded_broadcast(first_model_entries(model), limit, "data model")
+        if not checked:
+            model = bounded_broadcast(model, config.broadcast_row_limit, "data model")
+        self.first = F.broadcast(first_model_entries(model))
         items = model_list_items(model)
         firsts = self.first.select("label", "model_pos")
-        self.depends = bounded_broadcast(
+        self.depends = F.broadcast(
             items.where(F.col("list") == "DependsOn")
             .join(firsts, "model_pos")
-            .select("label", F.col("pos").alias("dpos"), F.col("item").alias("dep")),
-            limit,
-            "data model",
+            .select("label", F.col("pos").alias("dpos"), F.col("item").alias("dep"))
         )
-        self.values = bounded_broadcast(
+        self.values = F.broadcast(
             items.where(F.col("list") == "Valid_Values")
             .join(firsts, "model_pos")
-            .select(F.col("label").alias("vlabel"), F.col("pos").alias("vpos"), F.col("item").alias("value")),
-            limit,
-            "data model",
+            .select(F.col("label").alias("vlabel"), F.col("pos").alias("vpos"), F.col("item").alias("value"))
         )
 
 

@@ -261,7 +261,6 @@ def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifest
             F.coalesce(F.col("n_long_rows"), F.lit(0)).cast("long").alias("n_long_rows"),
         )
     )
-    status = materialize(status)
     return ParsedManifests(rows=rows, headers=headers, status=status, blocks=blocks)
 
 

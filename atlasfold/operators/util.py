@@ -20,7 +20,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> Data
 
 
 def null_safe_left_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    right_nulls: DataFrame | None = None,
 ) -> DataFrame:
     """Left join where a null key matches null keys, without a null-key hot spot.
 
@@ -28,15 +32,15 @@ def null_safe_left_join(
     Rows with a non-null key take an ordinary equi-join; rows with a null key
     are joined only to the right side's null-keyed rows, which are few, so
     that part is broadcast after a size check.  The union equals the
-    null-safe left join.
+    null-safe left join.  ``right_nulls`` may pass the already checked
+    null-keyed right rows, to share one check between several joins.
     """
     lk, rk = F.col(left_key), F.col(right_key)
     matched = left.where(lk.isNotNull()).join(right, lk == rk, "left")
-    right_nulls = right.where(rk.isNull())
+    if right_nulls is None:
+        right_nulls = bounded_broadcast(right.where(rk.isNull()), 1_000_000, "null-keyed rows")
     left_nulls = left.where(lk.isNull())
-    null_part = left_nulls.join(
-        bounded_broadcast(right_nulls, 1_000_000, "null-keyed rows"), lk.eqNullSafe(rk), "left"
-    )
+    null_part = left_nulls.join(right_nulls, lk.eqNullSafe(rk), "left")
     return matched.unionByName(null_part)
 
 
@@ -68,4 +72,9 @@ def materialize(df: DataFrame) -> DataFrame:
     The saved frame keeps its partitioning.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: writing the checkpoint then reads the cached partitions
+    # instead of computing the plan a second time.
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist(blocking=False)
+    return saved

@@ -15,7 +15,8 @@ from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.operators import catalog as cat
 from atlasfold.operators import discovery, model, parsing, profiles
 from atlasfold.operators import validation
-from atlasfold.plans import publish
+from atlasfold.operators.util import checkpoint_dir
+from atlasfold.plans import publish, refresh
 from atlasfold.plans.stages import Stages
 from atlasfold.sources import tables as src
 
@@ -297,3 +298,25 @@ def diagnosis_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def accessory_manifest_table(spark: SparkSession, tables: str) -> DataFrame:
     return publish.component_table(_stages(spark, tables), "AccessoryManifest")
+
+
+# -- writing jobs ---------------------------------------------------------------
+def default_publish_root(spark: SparkSession) -> str:
+    """Where the writing jobs publish when no target is given: a ``published``
+    folder inside the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/published"
+
+
+def publish_component_table(
+    spark: SparkSession, tables: str, target_root: str | None = None, component: str = "ImagingLevel2"
+) -> DataFrame:
+    """Write one component's table (replacing it) and return it as read back."""
+    root = target_root or default_publish_root(spark)
+    stages = Stages.from_folder(spark, tables, check_keys=True)
+    refresh.publish_components(stages, root, components=[component])
+    return publish.read_table(spark, publish.table_path(root, component))
+
+
+def refresh_combined_tables(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
+    """Full refresh of all component tables; returns one summary row per table."""
+    return refresh.refresh(spark, tables, target_root or default_publish_root(spark))

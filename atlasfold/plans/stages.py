@@ -4,9 +4,10 @@
 property builds its DataFrame on first use and remembers it, so a job that
 needs several stages plans them once; nothing is executed until an action.
 Stages can also start from DataFrames given in code (``Inputs(..., name=df)``),
-which is how tests and incremental runs feed altered inputs.  The chosen
-manifests, the parse, the review and the conformed rows are saved to the
-session's checkpoint folder when first built, so later plans start from them.
+which is how tests and incremental runs feed altered inputs.  The parse, the
+review, the component and manifest layouts and the conformed rows are saved to
+the session's checkpoint folder when first built, so later plans start from
+them.
 """
 
 from __future__ import annotations
@@ -71,6 +72,26 @@ class Inputs:
     def column_notes(self) -> DataFrame:
         return self._get("column_notes", lambda: src.scan_column_notes(self.spark, self.folder))
 
+    SMALL_TABLES = ("projects", "centers", "data_model", "column_notes")
+
+    def small(self, name: str, max_rows: int) -> DataFrame:
+        """A dictionary-sized input, hinted for broadcast after one size check.
+
+        The four small tables are checked together in one job the first time
+        any of them is asked for; a table over the bound is returned without
+        the hint, so joins with it fall back to a shuffle.
+        """
+        if not hasattr(self, "_small_ok"):
+            frames = {n: getattr(self, n) for n in self.SMALL_TABLES}
+            probe = None
+            for n, df in frames.items():
+                part = df.limit(max_rows + 1).select(F.lit(n).alias("t"))
+                probe = part if probe is None else probe.unionByName(part)
+            counts = {r["t"]: r["n"] for r in probe.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+            self._small_ok = {n: counts.get(n, 0) <= max_rows for n in self.SMALL_TABLES}
+        df = getattr(self, name)
+        return F.broadcast(df) if self._small_ok[name] else df
+
     def replace(self, **frames: DataFrame) -> "Inputs":
         """A copy with some inputs swapped for the given frames."""
         merged = dict(self._frames)
@@ -108,13 +129,14 @@ class Stages:
 
     @cached_property
     def project_names(self) -> DataFrame:
-        return discovery.center_names(self.inputs.projects, self.inputs.centers, self.config)
+        limit = self.config.broadcast_row_limit
+        return discovery.center_names(
+            self.inputs.small("projects", limit), self.inputs.small("centers", limit), self.config
+        )
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return materialize(
-            discovery.chosen_manifests(self.folder_picks, self.project_names, self.config)
-        )
+        return discovery.chosen_manifests(self.folder_picks, self.project_names, self.config)
 
     # -- parsing -------------------------------------------------------------
     @cached_property
@@ -135,7 +157,9 @@ class Stages:
     # -- model and validation ------------------------------------------------
     @cached_property
     def model_index(self) -> model.ModelIndex:
-        return model.ModelIndex(self.inputs.data_model, self.config)
+        return model.ModelIndex(
+            self.inputs.small("data_model", self.config.broadcast_row_limit), self.config
+        )
 
     @cached_property
     def components(self) -> DataFrame:
@@ -182,7 +206,7 @@ class Stages:
     @cached_property
     def layouts(self) -> DataFrame:
         lay = conform.component_layouts(self.attribute_lists, self.config)
-        return lay.join(self.accepted_components, "component")
+        return materialize(lay.join(self.accepted_components, "component"))
 
     @cached_property
     def manifest_layouts(self) -> DataFrame:
@@ -209,14 +233,23 @@ class Stages:
     def assay_with_files(self) -> DataFrame:
         return enrich.join_file_facts(self.assay_rows, self.active_files, "entity_id")
 
+    @cached_property
+    def release_nulls(self) -> DataFrame:
+        """Release rows with a null entityId, size-checked once for broadcasting."""
+        return enrich.null_key_releases(self.inputs.released_entities)
+
     @cached_property
     def assay_with_releases(self) -> DataFrame:
-        return enrich.join_releases(self.assay_rows, self.inputs.released_entities, "entity_id")
+        return enrich.join_releases(
+            self.assay_rows, self.inputs.released_entities, "entity_id", nulls=self.release_nulls
+        )
 
     @cached_property
     def accessory_with_releases(self) -> DataFrame:
         rows = self.conformed.where(F.col("is_accessory") & ~F.col("is_assay"))
-        return enrich.join_releases(rows, self.inputs.released_entities, "link_id", with_cds=False)
+        return enrich.join_releases(
+            rows, self.inputs.released_entities, "link_id", with_cds=False, nulls=self.release_nulls
+        )
 
     @cached_property
     def published_rows(self) -> DataFrame:
@@ -230,6 +263,7 @@ class Stages:
             self.assay_with_files.select(*keep, "entity_id", "File_Size", "md5", "Cloud_Storage_Path"),
             self.inputs.released_entities,
             "entity_id",
+            nulls=self.release_nulls,
         ).drop("entity_id")
         accessory = self.accessory_with_releases.select(
             *keep, "rel_entity_id", "Data_Release"
@@ -255,9 +289,14 @@ class Stages:
     # -- catalog -------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
+        """The schema catalog of every component (small; saved once built)."""
+        return materialize(self._catalog())
+
+    def _catalog(self) -> DataFrame:
         columns = cat.catalog_columns(self.layouts, self.config)
+        limit = self.config.broadcast_row_limit
         return cat.schema_catalog(
-            columns, self.inputs.data_model, self.inputs.column_notes, self.config
+            columns, self.inputs.small("data_model", limit), self.inputs.small("column_notes", limit), self.config
         )
 
     def column_name_collisions(self) -> DataFrame:

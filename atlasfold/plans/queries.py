@@ -16,8 +16,8 @@ from atlasfold.operators import catalog as cat
 from atlasfold.operators import discovery, model, parsing, profiles
 from atlasfold.operators import validation
 from atlasfold.operators.util import checkpoint_dir
-from atlasfold.plans import publish, refresh
-from atlasfold.plans.stages import Stages
+from atlasfold.plans import incremental, publish, refresh
+from atlasfold.plans.stages import Inputs, Stages
 from atlasfold.sources import tables as src
 
 
@@ -318,5 +318,14 @@ def publish_component_table(
 
 
 def refresh_combined_tables(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
-    """Full refresh of all component tables; returns one summary row per table."""
-    return refresh.refresh(spark, tables, target_root or default_publish_root(spark))
+    """Full refresh of all component tables; returns one summary row per table.
+
+    The run also records the per-manifest state an incremental refresh needs.
+    """
+    inputs = Inputs(spark, tables, check_keys=True)
+    return incremental.full_refresh_with_state(spark, inputs, target_root or default_publish_root(spark))
+
+
+def incremental_refresh(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
+    """Update published tables from the state of the previous refresh."""
+    return incremental.incremental_refresh(spark, tables, target_root or default_publish_root(spark))

@@ -100,11 +100,27 @@ class Inputs:
 
 
 class Stages:
-    """All intermediate results of one consolidation run."""
-
-    def __init__(self, inputs: Inputs, config: ConsolidationConfig = DEFAULT_CONFIG):
+    """All intermediate results of one consolidation run.
+
+    For an incremental run, ``only_manifests`` (a frame of ``manifest_id``)
+    limits parsing and review to those manifests, ``accepted_override`` gives
+    the full accepted set the published schemas follow, and ``carried_rows``
+    adds rows kept from earlier tables to the conformed rows.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        config: ConsolidationConfig = DEFAULT_CONFIG,
+        only_manifests: DataFrame | None = None,
+        accepted_override: DataFrame | None = None,
+        carried_rows: DataFrame | None = None,
+    ):
         self.inputs = inputs
         self.config = config
+        self.only_manifests = only_manifests
+        self.accepted_override = accepted_override
+        self.carried_rows = carried_rows
 
     @classmethod
     def from_folder(cls, spark: SparkSession, tables: str, config: ConsolidationConfig = DEFAULT_CONFIG, check_keys: bool = False) -> "Stages":
@@ -139,10 +155,17 @@ class Stages:
         return discovery.chosen_manifests(self.folder_picks, self.project_names, self.config)
 
     # -- parsing -------------------------------------------------------------
+    @cached_property
+    def to_parse(self) -> DataFrame:
+        """The chosen manifests this run parses and reviews."""
+        if self.only_manifests is None:
+            return self.chosen
+        return self.chosen.join(self.only_manifests.select("manifest_id"), "manifest_id", "left_semi")
+
     @cached_property
     def chosen_records(self) -> DataFrame:
         """Records of chosen manifests only: unchosen files are never parsed."""
-        ids = self.chosen.select("manifest_id")
+        ids = self.to_parse.select("manifest_id")
         return self.inputs.manifest_records.join(ids, "manifest_id", "left_semi")
 
     @cached_property
@@ -169,12 +192,14 @@ class Stages:
     def reviewed(self) -> DataFrame:
         return materialize(
             validation.review_manifests(
-                self.chosen, self.parsed, self.components, self.model_index, self.config
+                self.to_parse, self.parsed, self.components, self.model_index, self.config
             )
         )
 
     @cached_property
     def accepted(self) -> DataFrame:
+        if self.accepted_override is not None:
+            return self.accepted_override
         return validation.accepted_manifests(self.reviewed, self.config)
 
     @cached_property
@@ -218,7 +243,10 @@ class Stages:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return materialize(conform.conformed_rows(self.parsed, self.manifest_layouts, self.config))
+        rows = conform.conformed_rows(self.parsed, self.manifest_layouts, self.config)
+        if self.carried_rows is not None:
+            rows = rows.unionByName(self.carried_rows, allowMissingColumns=True)
+        return materialize(rows)
 
     @cached_property
     def conformed_cells(self) -> DataFrame:

@@ -65,3 +65,39 @@ def join_releases(
     rel = released.select(*cols)
     rel_nulls = None if nulls is None else nulls.select(*cols)
     return null_safe_left_join(rows, rel, key, "rel_entity_id", right_nulls=rel_nulls)
+
+
+def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, nulls: DataFrame, key: str = "entity_id") -> DataFrame:
+    """File facts, then one row per matching release row, for assay rows.
+
+    Rows with a null key are split off once: they match no file and only the
+    null-keyed release rows (broadcast).  The rest join the inventory and the
+    releases on the same key, so at scale both shuffled joins share one
+    partitioning of the rows.
+    """
+    k = F.col(key)
+    facts = file_facts(active)
+    rel = released.select(
+        F.col("entityId").alias("rel_entity_id"), "Data_Release", "CDS_Release"
+    )
+    keyed = (
+        rows.where(k.isNotNull())
+        .join(facts, k == F.col("fid"), "left")
+        .drop("fid")
+        .join(rel, k == F.col("rel_entity_id"), "left")
+    )
+    unkeyed = (
+        rows.where(k.isNull())
+        .select(
+            "*",
+            F.lit(None).cast("long").alias("File_Size"),
+            F.lit(None).cast("string").alias("md5"),
+            F.lit(None).cast("string").alias("Cloud_Storage_Path"),
+        )
+        .join(
+            nulls.select(F.col("entityId").alias("rel_entity_id"), "Data_Release", "CDS_Release"),
+            k.eqNullSafe(F.col("rel_entity_id")),
+            "left",
+        )
+    )
+    return keyed.unionByName(unkeyed)

@@ -287,11 +287,11 @@ class Stages:
         Cloud_Storage_Path, Data_Release, CDS_Release, rel_entity_id.
         """
         keep = ["component", "pub", "center", "manifest_id", "version"]
-        assay = enrich.join_releases(
-            self.assay_with_files.select(*keep, "entity_id", "File_Size", "md5", "Cloud_Storage_Path"),
+        assay = enrich.enrich_assay_rows(
+            self.assay_rows.select(*keep, "entity_id"),
+            self.active_files,
             self.inputs.released_entities,
-            "entity_id",
-            nulls=self.release_nulls,
+            self.release_nulls,
         ).drop("entity_id")
         accessory = self.accessory_with_releases.select(
             *keep, "rel_entity_id", "Data_Release"

@@ -49,7 +49,7 @@ def publish_components(
     stages: Stages,
     target_root: str,
     components: list[str] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
     run_id: str | None = None,
 ) -> DataFrame:
     """Write the tables of the given (default: all accepted) components.

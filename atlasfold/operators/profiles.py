@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
+from atlasfold.functions.text import normalize_label
 from atlasfold.operators.parsing import ParsedManifests, attach_to_blocks
 
 
@@ -241,3 +242,25 @@ def release_component_counts(assay_releases: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_rows"),
         )
     )
+
+
+def header_near_misses(parsed: ParsedManifests, per_manifest: DataFrame) -> DataFrame:
+    """Dropped header columns that match an attribute once case and spaces are ignored.
+
+    These are the columns a curator most likely meant to submit ('filename'
+    for 'Filename').  The work is per manifest header and attribute list, never
+    per data row.
+    """
+    headers = parsed.headers.select("manifest_id", "header")
+    dropped = (
+        per_manifest.select("manifest_id", "component", "attrs")
+        .join(headers, "manifest_id")
+        .select("manifest_id", "component", "attrs", "header", F.posexplode("header").alias("pos", "column_name"))
+        .where(
+            (F.array_position(F.col("header"), F.col("column_name")) == F.col("pos") + 1)
+            & ~F.array_contains(F.col("attrs"), F.col("column_name"))
+        )
+    )
+    return dropped.select(
+        "manifest_id", "component", "column_name", F.explode("attrs").alias("attribute")
+    ).where(normalize_label(F.col("column_name")) == normalize_label(F.col("attribute")))

@@ -237,6 +237,12 @@ def dropped_manifest_columns(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.dropped_manifest_columns(s.parsed, s.manifest_layouts, s.config)
 
 
+def header_near_misses(spark: SparkSession, tables: str) -> DataFrame:
+    """Submitted columns dropped only because their case or spacing differs."""
+    s = _stages(spark, tables)
+    return profiles.header_near_misses(s.parsed, s.manifest_layouts)
+
+
 def missing_manifest_attributes(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.missing_manifest_attributes(_stages(spark, tables).manifest_layouts)
 

@@ -236,3 +236,21 @@ def test_attribute_parts_and_guards(spark, case):
     desc = {r["name"]: (r["description"], r["source"]) for r in queries.column_descriptions(spark, folder).collect()}
     for name, (text, source) in desc.items():
         assert (text, source) == b.description(name), name
+
+
+def test_header_near_misses(spark, case):
+    folder, b = case
+    want = Counter()
+    for mid, m in b.accepted.items():
+        header = b.parsed[mid][1]
+        attrs = b.attributes(m["component"])
+        seen = set()
+        for h in header:
+            if h in seen or h in attrs:
+                seen.add(h)
+                continue
+            seen.add(h)
+            for a in attrs:
+                if h.replace(" ", "").lower() == a.replace(" ", "").lower():
+                    want[(mid, m["component"], h, a)] += 1
+    check(queries.header_near_misses(spark, folder), want)

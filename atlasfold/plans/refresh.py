@@ -32,8 +32,6 @@ from atlasfold.plans.stages import Inputs, Stages
 
 REJECTED_REPORT = "rejected_manifests"
 
-SUMMARY_SCHEMA = "component string, is_assay boolean, n_manifests bigint, n_rows bigint, n_columns bigint"
-
 
 def staging_path(spark: SparkSession, run_id: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/staging-{run_id}"

@@ -81,3 +81,16 @@ def test_extra_columns_do_not_matter(spark, data_root):
     noisy = spark_rows(Stages(inputs.replace(manifest_records=widened)).conformed_cells)
     assert sum(base.values()) > 0
     assert noisy == base
+
+
+def test_partition_count_does_not_matter(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = spark_rows(queries.demographics_table(spark, folder))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = spark_rows(queries.demographics_table(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many and sum(few.values()) > 0

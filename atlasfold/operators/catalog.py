@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.functions.text import sanitize_name
+from atlasfold.operators.util import broadcast_if
 
 PROVENANCE = ("center", "manifest_id", "version")
 ASSAY_COLUMNS = ("File_Size", "md5", "Cloud_Storage_Path", "Data_Release", "CDS_Release")
@@ -67,22 +68,28 @@ def catalog_columns(layouts: DataFrame, config: ConsolidationConfig = DEFAULT_CO
 
 
 def column_descriptions(
-    names: DataFrame, model: DataFrame, notes: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG
+    names: DataFrame,
+    model: DataFrame,
+    notes: DataFrame,
+    config: ConsolidationConfig = DEFAULT_CONFIG,
+    small: bool = True,
 ) -> DataFrame:
     """name, description, source ('model', 'notes' or 'default').
 
-    The model and the notes are dictionary-sized inputs whose size is checked
-    when read, so their lookups are broadcast.
+    The model and the notes are dictionary-sized inputs; ``small`` says their
+    size check passed, so their lookups are broadcast.
     """
-    by_attribute = F.broadcast(
+    by_attribute = broadcast_if(
         model.groupBy(F.col("Attribute").alias("name")).agg(
             F.min_by("Description", "model_pos").alias("model_text")
-        )
+        ),
+        small,
     )
-    noted = F.broadcast(
+    noted = broadcast_if(
         notes.groupBy(F.col("column_name").alias("name")).agg(
             F.first("description").alias("notes_text")
-        )
+        ),
+        small,
     )
     described = names.select("name").distinct().join(by_attribute, "name", "left").join(
         noted, "name", "left"
@@ -101,10 +108,14 @@ def column_descriptions(
 
 
 def schema_catalog(
-    columns: DataFrame, model: DataFrame, notes: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG
+    columns: DataFrame,
+    model: DataFrame,
+    notes: DataFrame,
+    config: ConsolidationConfig = DEFAULT_CONFIG,
+    small: bool = True,
 ) -> DataFrame:
     """component, position, name, column_name, type, description, source, src_index."""
-    desc = column_descriptions(columns, model, notes, config)
+    desc = column_descriptions(columns, model, notes, config, small)
     return columns.join(desc.withColumnRenamed("source", "description_source"), "name").select(
         "component",
         "position",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.functions.storage import cloud_scheme, cloud_storage_path
+from atlasfold.operators.util import broadcast_if
 
 ACTIVE_FILE_COLUMNS = (
     "id",
@@ -94,16 +95,19 @@ def manifests_by_project(picks: DataFrame) -> DataFrame:
     )
 
 
-def center_names(projects: DataFrame, centers: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+def center_names(
+    projects: DataFrame, centers: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, small: bool = True
+) -> DataFrame:
     """projectId, project_name and whether that name is exactly an allowed center.
 
-    Both inputs are dictionary-sized configuration tables (their size is
-    checked when they are read), so the result is broadcast where it is joined.
+    Both inputs are dictionary-sized configuration tables; ``small`` says that
+    their size check passed, so this and the joins with the result broadcast.
     """
-    allowed = F.broadcast(
+    allowed = broadcast_if(
         centers.select(F.col("center_name").alias("name")).distinct().withColumn(
             "is_center", F.lit(True)
-        )
+        ),
+        small,
     )
     return projects.select("projectId", "name").join(allowed, "name", "left").select(
         "projectId",
@@ -112,8 +116,10 @@ def center_names(projects: DataFrame, centers: DataFrame, config: ConsolidationC
     )
 
 
-def manifest_center_names(picks: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return picks.join(F.broadcast(names), "projectId", "left").select(
+def manifest_center_names(
+    picks: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, small: bool = True
+) -> DataFrame:
+    return picks.join(broadcast_if(names, small), "projectId", "left").select(
         "manifest_id",
         "parentId",
         "projectId",
@@ -122,9 +128,11 @@ def manifest_center_names(picks: DataFrame, names: DataFrame, config: Consolidat
     )
 
 
-def chosen_manifests(picks: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+def chosen_manifests(
+    picks: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, small: bool = True
+) -> DataFrame:
     """The manifests a run reads: chosen per folder, of allowed centers only."""
-    named = F.broadcast(names.where(F.col("is_center")))
+    named = broadcast_if(names.where(F.col("is_center")), small)
     return picks.join(named, "projectId").select(
         "manifest_id",
         "parentId",
@@ -143,15 +151,19 @@ def cloud_storage_paths(active: DataFrame) -> DataFrame:
     )
 
 
-def center_files(active: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+def center_files(
+    active: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, small: bool = True
+) -> DataFrame:
     """Active files of projects whose name is an allowed center, with that name."""
-    named = F.broadcast(names.where(F.col("is_center")))
+    named = broadcast_if(names.where(F.col("is_center")), small)
     return active.join(named, "projectId").withColumnRenamed("project_name", "center")
 
 
-def center_storage_totals(active: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+def center_storage_totals(
+    active: DataFrame, names: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, small: bool = True
+) -> DataFrame:
     """Files and bytes per allowed center and cloud scheme (partial aggregation)."""
-    files = center_files(active, names, config).withColumn(
+    files = center_files(active, names, config, small).withColumn(
         "scheme",
         F.when(
             cloud_storage_path(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.functions.text import normalize_label, strip_spaces
-from atlasfold.operators.util import bounded_broadcast
+from atlasfold.operators.util import broadcast_if
 
 
 def model_labels(model: DataFrame) -> DataFrame:
@@ -72,27 +72,27 @@ def model_list_items(model: DataFrame) -> DataFrame:
 class ModelIndex:
     """First entries and their list items, keyed for label lookups.
 
-    The model's row count is checked once (by the caller, or here when
-    ``checked`` is false); every derived table is at most the model's size
-    times its list lengths and is broadcast.
+    The caller checks the model's row count once; ``small`` says it passed.
+    Every derived table is then at most the model's size times its list
+    lengths and is broadcast.
     """
 
-    def __init__(self, model: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, checked: bool = True):
+    def __init__(self, model: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG, small: bool = True):
         self.config = config
-        if not checked:
-            model = bounded_broadcast(model, config.broadcast_row_limit, "data model")
-        self.first = F.broadcast(first_model_entries(model))
+        self.first = broadcast_if(first_model_entries(model), small)
         items = model_list_items(model)
         firsts = self.first.select("label", "model_pos")
-        self.depends = F.broadcast(
+        self.depends = broadcast_if(
             items.where(F.col("list") == "DependsOn")
             .join(firsts, "model_pos")
-            .select("label", F.col("pos").alias("dpos"), F.col("item").alias("dep"))
+            .select("label", F.col("pos").alias("dpos"), F.col("item").alias("dep")),
+            small,
         )
-        self.values = F.broadcast(
+        self.values = broadcast_if(
             items.where(F.col("list") == "Valid_Values")
             .join(firsts, "model_pos")
-            .select(F.col("label").alias("vlabel"), F.col("pos").alias("vpos"), F.col("item").alias("value"))
+            .select(F.col("label").alias("vlabel"), F.col("pos").alias("vpos"), F.col("item").alias("value")),
+            small,
         )
 
 

@@ -19,6 +19,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> Data
     return F.broadcast(df)
 
 
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """The broadcast hint for a frame derived from size-checked inputs, when they passed."""
+    return F.broadcast(df) if small else df
+
+
 def null_safe_left_join(
     left: DataFrame,
     right: DataFrame,

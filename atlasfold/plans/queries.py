@@ -54,7 +54,7 @@ def manifest_per_folder(spark: SparkSession, tables: str) -> DataFrame:
 
 def manifest_center_names(spark: SparkSession, tables: str) -> DataFrame:
     s = _stages(spark, tables)
-    return discovery.manifest_center_names(s.folder_picks, s.project_names, s.config)
+    return discovery.manifest_center_names(s.folder_picks, s.project_names, s.config, s.names_small)
 
 
 def chosen_manifests(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,7 +75,7 @@ def cloud_storage_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 def center_storage_totals(spark: SparkSession, tables: str) -> DataFrame:
     s = _stages(spark, tables)
-    return discovery.center_storage_totals(s.active_files, s.project_names, s.config)
+    return discovery.center_storage_totals(s.active_files, s.project_names, s.config, s.names_small)
 
 
 def duplicate_file_checksums(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,8 +192,10 @@ def schema_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     s = _stages(spark, tables)
+    limit = s.config.broadcast_row_limit
+    small = s.inputs.is_small("data_model", limit) and s.inputs.is_small("column_notes", limit)
     return cat.column_descriptions(
-        s.catalog.select("name"), s.inputs.data_model, s.inputs.column_notes, s.config
+        s.catalog.select("name"), s.inputs.data_model, s.inputs.column_notes, s.config, small
     )
 
 
@@ -264,7 +266,7 @@ def manifest_entities_missing_from_view(spark: SparkSession, tables: str) -> Dat
 def files_without_metadata(spark: SparkSession, tables: str) -> DataFrame:
     s = _stages(spark, tables)
     return profiles.files_without_metadata(
-        discovery.center_files(s.active_files, s.project_names, s.config), s.assay_rows, s.config
+        discovery.center_files(s.active_files, s.project_names, s.config, s.names_small), s.assay_rows, s.config
     )
 
 

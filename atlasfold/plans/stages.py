@@ -92,6 +92,11 @@ class Inputs:
         df = getattr(self, name)
         return F.broadcast(df) if self._small_ok[name] else df
 
+    def is_small(self, name: str, max_rows: int) -> bool:
+        """Whether a dictionary-sized input passed its size check."""
+        self.small(name, max_rows)
+        return self._small_ok[name]
+
     def replace(self, **frames: DataFrame) -> "Inputs":
         """A copy with some inputs swapped for the given frames."""
         merged = dict(self._frames)
@@ -147,12 +152,22 @@ class Stages:
     def project_names(self) -> DataFrame:
         limit = self.config.broadcast_row_limit
         return discovery.center_names(
-            self.inputs.small("projects", limit), self.inputs.small("centers", limit), self.config
+            self.inputs.small("projects", limit),
+            self.inputs.small("centers", limit),
+            self.config,
+            self.names_small,
         )
 
+    @cached_property
+    def names_small(self) -> bool:
+        limit = self.config.broadcast_row_limit
+        return self.inputs.is_small("projects", limit) and self.inputs.is_small("centers", limit)
+
     @cached_property
     def chosen(self) -> DataFrame:
-        return discovery.chosen_manifests(self.folder_picks, self.project_names, self.config)
+        return discovery.chosen_manifests(
+            self.folder_picks, self.project_names, self.config, self.names_small
+        )
 
     # -- parsing -------------------------------------------------------------
     @cached_property
@@ -180,8 +195,11 @@ class Stages:
     # -- model and validation ------------------------------------------------
     @cached_property
     def model_index(self) -> model.ModelIndex:
+        limit = self.config.broadcast_row_limit
         return model.ModelIndex(
-            self.inputs.small("data_model", self.config.broadcast_row_limit), self.config
+            self.inputs.small("data_model", limit),
+            self.config,
+            self.inputs.is_small("data_model", limit),
         )
 
     @cached_property
@@ -323,8 +341,13 @@ class Stages:
     def _catalog(self) -> DataFrame:
         columns = cat.catalog_columns(self.layouts, self.config)
         limit = self.config.broadcast_row_limit
+        small = self.inputs.is_small("data_model", limit) and self.inputs.is_small("column_notes", limit)
         return cat.schema_catalog(
-            columns, self.inputs.small("data_model", limit), self.inputs.small("column_notes", limit), self.config
+            columns,
+            self.inputs.small("data_model", limit),
+            self.inputs.small("column_notes", limit),
+            self.config,
+            small,
         )
 
     def column_name_collisions(self) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasfold.llm import decontamination, mixing, quality, sharding, token_counts, warc
+from atlasfold.llm import chosen_path, decontamination, mixing, quality, sharding, token_counts, warc
 from atlasfold.llm.tables import saved
 from atlasfold.operators.util import checkpoint_dir
 
@@ -55,3 +55,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the web archives of all pages hold once they are read back."""
     records = warc.archived_pages(_table(spark, folder, "pages"), checkpoint_dir(spark))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its class of near copies and the number of other texts similar to it."""
+    return chosen_path.document_classes(_table(spark, folder, "documents"))

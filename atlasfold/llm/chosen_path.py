@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasfold.llm.components import connected_components
-from atlasfold.llm.tables import saved, text_key
-from atlasfold.llm.words import by_bytes, mix, shingles, split_words
+from atlasfold.llm.tables import one_text_each, saved, text_key
+from atlasfold.llm.words import by_bytes, mix, shingles, split_words, whole_groups
 
 SIMILARITY = 0.8
 MISSED = 0.001
@@ -105,25 +105,6 @@ def buckets(texts: DataFrame, runs: int, block: int) -> DataFrame:
     return every.join(once, "path", "left_semi").select("text_id", "path", "n")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, enough: int = 1 << 24) -> Iterator[pa.Table]:
-    """Tables that hold all rows of each of their keys, from batches sorted by ``key``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        keys = batch.column(key).to_numpy()
-        ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        if held and held[-1].column(key)[-1].as_py() != keys[0]:
-            ends = np.concatenate([[0], ends])
-        if len(ends) and sum(b.nbytes for b in held) + batch.nbytes >= enough:
-            held.append(batch.slice(0, ends[-1]))
-            yield pa.Table.from_batches(held)
-            held, batch = [], batch.slice(ends[-1])
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def shared_counts(values: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """How many distinct values each two rows have in common, and how many each row has."""
     distinct, column = np.unique(values, return_inverse=True)
@@ -167,8 +148,7 @@ def text_links(documents: DataFrame, texts: DataFrame, similarity: float, runs:
     """(text_id, other, links): edges that connect all similar texts, and parts of each text's number of links."""
     filed = saved(buckets(texts, runs, block))
     paths = filed.groupBy("text_id").agg(F.collect_list("path").alias("paths"))
-    keyed = documents.select(text_key().alias("text_id"), "text")
-    one = keyed.join(paths.select("text_id"), "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
+    one = one_text_each(documents, paths)
     blocks = F.ceil(F.col("n") / (2 * block)) * 2
     blocks = F.when(F.col("n") <= 2 * block, 1).otherwise(blocks).cast("int")
     placed = filed.select("text_id", "path", blocks.alias("blocks")).withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasfold.llm import chosen_path, decontamination, mixing, quality, sharding, token_counts, warc
+from atlasfold.llm import (
+    chosen_path,
+    compact_windows,
+    decontamination,
+    mixing,
+    neighbours,
+    quality,
+    sharding,
+    sparse_suffixes,
+    token_counts,
+    warc,
+)
 from atlasfold.llm.tables import saved
 from atlasfold.operators.util import checkpoint_dir
 
@@ -60,3 +71,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its class of near copies and the number of other texts similar to it."""
     return chosen_path.document_classes(_table(spark, folder, "documents"))
+
+
+def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that, with few changes, stand in other documents too."""
+    return compact_windows.near_duplicate_passages(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand word for word in other documents too."""
+    return sparse_suffixes.repeated_passages(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is divisible by 100."""
+    found = neighbours.nearest(_table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")

@@ -27,11 +27,7 @@ def text_key(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def distinct_texts(documents: DataFrame) -> DataFrame:
-    """One row (text_id, text, doc_id, n_copies) for each distinct text; doc_id is the smallest of its copies."""
-    text = F.coalesce("text", F.lit(""))
-    return (
-        documents.select(text_key().alias("text_id"), "doc_id", text.alias("text"))
-        .groupBy("text_id")
-        .agg(F.first("text").alias("text"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-    )
+def one_text_each(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(text_id, text) once for each text_id of ``ids``; copies are dropped before the shuffle where they can be."""
+    keyed = documents.select(text_key().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return keyed.join(ids.select("text_id"), "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))

@@ -137,3 +137,42 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, enough: int = 1 << 24) -> Iterator[pa.Table]:
+    """Tables that hold all rows of each of their keys, from batches sorted by ``key``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = batch.column(key).to_numpy()
+        ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if held and held[-1].column(key)[-1].as_py() != keys[0]:
+            ends = np.concatenate([[0], ends])
+        if len(ends) and sum(b.nbytes for b in held) + batch.nbytes >= enough:
+            held.append(batch.slice(0, ends[-1]))
+            yield pa.Table.from_batches(held)
+            held, batch = [], batch.slice(ends[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def minimisers(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """The places that hold the lowest value of any ``width`` consecutive ones within a row, all of them among equals."""
+    if len(values) < width:
+        return np.zeros(0, dtype=np.int64)
+    lowest = _sliding(np.minimum, values, width)
+    for end in first[1:-1]:
+        lowest[max(0, end - width + 1) : end] = 0
+    # A place is lowest somewhere if the highest of these minima, over the stretches that hold it, is its own value.
+    edge = np.zeros(width - 1, dtype=np.uint64)
+    return np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), width) == values)
+
+
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``best`` of every ``width`` consecutive values."""
+    found, covered = values, 1
+    while 2 * covered <= width:
+        found, covered = best(found[:-covered], found[covered:]), 2 * covered
+    return best(found[: len(values) - width + 1], found[width - covered :]) if covered < width else found.copy()

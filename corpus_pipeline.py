@@ -13,6 +13,7 @@ from atlasfold.llm import chosen_path, decontamination, mixing, quality, shardin
 from atlasfold.llm.tables import saved
 
 SHARDS = 8
+KEPT_TOKENS = 0.8
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +32,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample with tempered shares of sources, languages and topics."""
-    return mixing.sample_to_targets(docs)
+    """A sample of most tokens, with tempered shares of sources, languages and topics as far as the rare ones last."""
+    return mixing.sample_to_targets(docs, keep=KEPT_TOKENS)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Finding passages that several texts share, from seeds: keys that equal passages have at the same place.
 
-1. Every text gives its seeds (key, place), a small share of its words.
+1. Every text gives its seeds, a small share of its words: a key, a place, and
+   a hash of all that stands around the place.
 2. Keys that only one text has are dropped.
-3. The texts that are left give the words around each of their seeds.
-4. The seeds of a key meet, sorted, and are compared there.
+3. Where several texts have the same around a seed, that is a shared passage.
+4. Of the seeds left, and of one for each such passage, the words around them
+   are fetched from the texts.  The seeds of a key meet there and are compared.
 
-A key with very many seeds is dealt out to several groups by a hash of the
+A key with very many of these is dealt out to several groups by a hash of the
 text.  The text of lowest id joins each of them, so every text meets another
-one, though not every other one.  Passages are given as ranges of words, counted from 0.
+one, though not every other one.  Passages are ranges of words, counted from 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,111 +24,153 @@ from pyspark.sql import functions as F
 
 from atlasfold.llm.decontamination import words_of
 from atlasfold.llm.tables import one_text_each, saved, text_key
-from atlasfold.llm.words import Words, by_bytes, mix, split_words, whole_groups
+from atlasfold.llm.words import Words, by_bytes, mix, range_hashes, split_words, whole_groups
 
 PASSAGE_WORDS = 50
 #: Seeds of a key that meet in one task, about 20 MB.
 GROUP_SEEDS = 50_000
 
-#: From the words of many texts: row, key and place of each seed.  A place is a number of the caller's own make.
-Seeds = Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]]
-#: From the words of many texts and the row and place of seeds: a matrix of the 32-bit values around each; 0 is none.
-Surroundings = Callable[[Words, np.ndarray, np.ndarray], np.ndarray]
-#: From the values and places of two lists of seeds: first word and end of what each of the first list shares; empty if nothing.
-Compared = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def _batch(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+@dataclass(frozen=True)
+class Method:
+    """How an operator chooses and compares seeds."""
 
+    #: The values that are compared, such as words or shingles, and each row's first one.
+    values: Callable[[Words], tuple[np.ndarray, np.ndarray]]
+    #: Row, key and place of each seed, and how many values before the place and from it on belong to its surroundings.
+    seeds: Callable[[Words], tuple[np.ndarray, ...]]
+    #: From the surroundings of two lists of seeds: the first value and the end of what they share, empty if nothing.
+    compared: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    #: The most values before a place and from it on, below 256.
+    left: int
+    right: int
+    #: Values of the shortest passage; it has PASSAGE_WORDS words.
+    width: int
 
-def all_seeds(documents: DataFrame, seeds: Seeds) -> DataFrame:
-    def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, limit=1 << 21):
-            row, key, place = seeds(split_words(batch.column("text")))
-            yield _batch(key=key.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], place=place.astype(np.int64))
 
-    return documents.select(text_key().alias("text_id"), "text").mapInArrow(seeded, "key long, text_id long, place long")
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
-def shared_passages(documents: DataFrame, seeds: Seeds, surroundings: Surroundings, compared: Compared, width: int) -> DataFrame:
-    """(text_id, first_word, end_word, other_id): passages that each text shares with another one, overlaps merged.
+def all_seeds(documents: DataFrame, method: Method) -> DataFrame:
+    """(key, text_id, place, same) of every seed; ``place`` also holds the extent of the surroundings in its low 16 bits."""
 
-    ``width`` is how many values the shortest passage has.
-    """
-    every = saved(all_seeds(documents, seeds))
-    keys = every.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"), F.count("*").alias("n"))
-    groups = F.ceil(F.col("n") / GROUP_SEEDS).cast("int").alias("groups")
-    keys = saved(keys.where("lowest < highest").select("key", "lowest", groups))
-    by_text = every.join(keys, "key").groupBy("text_id")
-    wanted = saved(by_text.agg(F.collect_set(F.struct("key", "place", "groups", (F.col("lowest") == F.col("text_id")).alias("everywhere"))).alias("seeds")))
+    def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, limit=1 << 21):
+            words = split_words(batch.column("text"))
+            values, first = method.values(words)
+            row, key, place, before, after = method.seeds(words)
+            at = first[row] + place
+            same = mix(range_hashes(values, at - before, at + after) + (before * 256 + after).astype(np.uint64))
+            packed = (place << 16) | (before << 8) | after
+            yield _batch(key=key.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], place=packed, same=same.view(np.int64))
+
+    return documents.select(text_key().alias("text_id"), "text").mapInArrow(seeded, "key long, text_id long, place long, same long")
+
+
+def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
+    """(text_id, first_word, end_word, other_id): passages that each text shares with another one, overlaps merged."""
+    every = saved(all_seeds(documents, method))
+    keys = every.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"))
+    found = saved(every.join(keys.where("lowest < highest").select("key"), "key"))
+    alike = found.groupBy("key", "same").agg(
+        F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"), F.min_by("place", "text_id").alias("place")
+    )
+    alike = saved(alike)
+    place, before, after = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    extra = PASSAGE_WORDS - method.width
+    enough = (F.col("lowest") < F.col("highest")) & (before + after >= method.width)
+    equal = found.join(alike.where(enough).select("key", "same", "lowest", "highest"), ["key", "same"]).select(
+        "text_id",
+        (place - before).alias("first_word"),
+        (place + after + extra).alias("end_word"),
+        F.when(F.col("text_id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest")).alias("other_id"),
+    )
+    # One seed for each kind of surroundings; those of a passage found above only serve as partners.
+    kinds = alike.select("key", F.col("lowest").alias("text_id"), "place")
+    groups = kinds.groupBy("key").agg(F.min("text_id").alias("first_text"), F.max("text_id").alias("last_text"), F.count("*").alias("n"))
+    groups = groups.where("n > 1").select("key", "first_text", F.ceil(F.col("n") / GROUP_SEEDS).cast("int").alias("groups"))
+    seed = F.struct("key", "place", "groups", (F.col("first_text") == F.col("text_id")).alias("everywhere"))
+    wanted = saved(kinds.join(groups, "key").groupBy("text_id").agg(F.collect_set(seed).alias("seeds")))
 
     def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, limit=1 << 21):
             lists = batch.column("seeds")
             row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             own = dict(zip(("key", "place", "groups", "everywhere"), lists.flatten().flatten()))
-            place = own["place"].to_numpy()
-            values = surroundings(split_words(batch.column("text")), row, place)
-            raw = pa.py_buffer(np.ascontiguousarray(values, dtype=np.uint32))
+            values = surroundings(*method.values(split_words(batch.column("text"))), row, own["place"].to_numpy(), method)
             edges = pa.py_buffer((np.arange(len(values) + 1) * values.shape[1] * 4).astype(np.int32))
-            around = pa.Array.from_buffers(pa.binary(), len(values), [None, edges, raw])
+            around = pa.Array.from_buffers(pa.binary(), len(values), [None, edges, pa.py_buffer(values)])
             columns = [own["key"], own["groups"], own["everywhere"], pa.array(batch.column("text_id").to_numpy()[row]), own["place"], around]
             yield pa.RecordBatch.from_arrays(columns, ["key", "groups", "everywhere", "text_id", "place", "around"])
 
-    kinds = "key long, groups int, everywhere boolean, text_id long, place long, around binary"
-    placed = wanted.join(one_text_each(documents, wanted), "text_id").mapInArrow(surrounded, kinds)
-    own = F.pmod(F.xxhash64("text_id"), F.col("groups")).cast("int")
-    group = F.explode(F.when(F.col("everywhere"), F.sequence(F.lit(0), F.col("groups") - 1)).otherwise(F.array(own)))
-    met = placed.withColumn("part", group).withColumn("group", F.xxhash64("key", "part"))
-    met = met.select("group", "text_id", "place", "around").repartition("group").sortWithinPartitions("group", "around", "text_id", "place")
+    schema = "key long, groups int, everywhere boolean, text_id long, place long, around binary"
+    placed = wanted.join(one_text_each(documents, wanted), "text_id").mapInArrow(surrounded, schema)
+    part = F.pmod(F.xxhash64("text_id"), F.col("groups")).cast("int")
+    part = F.explode(F.when(F.col("everywhere"), F.sequence(F.lit(0), F.col("groups") - 1)).otherwise(F.array(part)))
+    met = placed.withColumn("part", part).withColumn("group", F.xxhash64("key", "part"))
+    met = met.select("group", "text_id", "place", "around").repartition("group").sortWithinPartitions("group")
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "group"):
             group, text, place = (table.column(c).to_numpy() for c in ("group", "text_id", "place"))
-            around = table.column("around").combine_chunks()
-            values = np.frombuffer(b"".join(around.to_pylist()), dtype=np.uint32).reshape(len(text), -1)
-            found = []
-            for one, two in meetings(group, text, values, width):
-                start, end = compared(values[one], place[one], values[two], place[two])
-                some = start < end
-                found.append((text[one][some], start[some], end[some], text[two][some]))
-            columns = [np.concatenate(c).astype(np.int64) for c in zip(*found)]
-            yield _batch(**dict(zip(("text_id", "first_word", "end_word", "other_id"), columns)))
+            around = b"".join(table.column("around").to_pylist())
+            values = np.frombuffer(around, dtype=np.uint32).reshape(len(text), -1)
+            one, start, end, two = (np.concatenate(c) for c in zip(*meetings(group, text, values, method)))
+            begin = (place[one] >> 16) - method.left
+            yield _batch(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=text[two])
+
+    met = met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long")
+    return merged(equal.union(met))
+
+
+def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place: np.ndarray, method: Method) -> np.ndarray:
+    """A matrix of the 32-bit values around each place; 0 where the surroundings have ended."""
+    offset = np.arange(-method.left, method.right)
+    at = (first[row] + (place >> 16))[:, None] + offset
+    there = (offset >= -((place >> 8) & 255)[:, None]) & (offset < (place & 255)[:, None])
+    return np.where(there, values[np.clip(at, 0, len(values) - 1)].astype(np.uint32) | np.uint32(1), np.uint32(0))
+
 
-    return merged(met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long"))
+Meeting = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def meetings(group: np.ndarray, text: np.ndarray, values: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows to compare, all of one group and of different texts.
+def meetings(group: np.ndarray, text: np.ndarray, values: np.ndarray, method: Method) -> Iterator[Meeting]:
+    """What rows of one group and of different texts share: row, first value, end, the other row.
 
-    Each row meets its neighbours in sorted order and its group's lowest text.
-    In groups of more than two rows, the rows are sorted again from every place
-    where a stretch of ``width`` values can begin, and equal stretches meet, so
+    Each row is compared with its neighbours in sorted order and with its
+    group's lowest text.  In groups of more than two rows, they are sorted again
+    by the shortest passages that begin at each place, and equal ones meet, so
     that none is missed because a neighbour shares more on one side only.
     """
-    if not len(group):
-        return
     begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     number = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(group))))
-    lowest = np.lexsort((text, group))[begins][number]
-    at = np.arange(len(group))
-    differs = text[lowest] != text
-    yield at[differs], lowest[differs]
-    yield lowest[differs], at[differs]
-    yield from _neighbours(at, number, text)
+    lowest = np.lexsort((text, number))[begins][number]
+    rows = np.lexsort((text, *values[:, method.left : method.left + 12].T[::-1], number))
+    pairs = [(np.arange(len(group)), lowest), (lowest, np.arange(len(group))), *_neighbours(rows, number[rows], text)]
+    one, two = (np.concatenate(c) for c in zip(*pairs))
+    once = np.unique((one * len(group) + two)[text[one] != text[two]])
+    for at in range(0, len(once) + 1, 50_000):
+        one, two = np.divmod(once[at : at + 50_000], len(group))
+        start, end = method.compared(values[one], values[two])
+        some = start < end
+        yield one[some], start[some], end[some], two[some]
     crowded = np.flatnonzero(np.bincount(number)[number] > 2)
-    factors = mix(np.arange(width, dtype=np.uint64))
-    for start in range(values.shape[1] - width + 1) if len(crowded) else ():
-        stretch = (values[crowded, start : start + width].astype(np.uint64) * factors).sum(axis=1, dtype=np.uint64)
-        whole = (values[crowded, start] != 0) & (values[crowded, start + width - 1] != 0)
-        key = mix(stretch + number[crowded].astype(np.uint64) * factors[0])[whole]
-        order = np.lexsort((text[crowded[whole]], key))
-        yield from _neighbours(crowded[whole][order], key[order], text)
+    if len(crowded):
+        inside = values[crowded]
+        for start in range(inside.shape[1] - method.width + 1):
+            end = start + method.width
+            some = np.flatnonzero((inside[:, start] != 0) & (inside[:, end - 1] != 0))
+            flat = some * inside.shape[1] + start
+            key = mix(range_hashes(inside.ravel(), flat, flat + method.width) + number[crowded[some]].astype(np.uint64))
+            order = np.lexsort((text[crowded[some]], key))
+            for one, two in _neighbours(crowded[some][order], key[order], text):
+                yield one, np.full(len(one), start), np.full(len(one), end), two
 
 
 def _neighbours(rows: np.ndarray, key: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row with the nearest rows of other texts before and after it that have the same key."""
+    """Each row with the nearest row of another text before it, and after it, that have the same key."""
     n = len(rows)
     opens = np.ones(n, dtype=bool)
     opens[1:] = (key[1:] != key[:-1]) | (text[rows[1:]] != text[rows[:-1]])

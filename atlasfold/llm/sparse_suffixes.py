@@ -14,46 +14,41 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from atlasfold.llm.passages import PASSAGE_WORDS, document_passages, shared_passages
-from atlasfold.llm.words import Words, minimisers, mix, shingles
+from atlasfold.llm.passages import PASSAGE_WORDS, Method, document_passages, shared_passages
+from atlasfold.llm.words import Words, minimisers, range_hashes, shingles
 
 PREFIX = PASSAGE_WORDS // 2
 #: Words kept on the left of a suffix's start and from it on.  Longer matches are merged from those of several suffixes.
 LEFT, RIGHT = PASSAGE_WORDS - PREFIX, PASSAGE_WORDS
 
 
-def suffixes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, key and first word of the suffixes kept; the key is a hash of the first ``PREFIX`` words."""
+def suffixes(words: Words) -> tuple[np.ndarray, ...]:
+    """Row, key and first word of the suffixes kept, and how many words around there are; the key hashes ``PREFIX`` words."""
     values, first = shingles(words)
-    # Starts with fewer words to go are none.
     counts = np.diff(words.first)
+    # Starts with fewer words to go are none.
     starts = np.maximum(counts - PREFIX + 1, 0)
     row = np.repeat(np.arange(len(counts)), starts)
     edges = np.concatenate([[0], np.cumsum(starts)])
     inside = np.arange(edges[-1]) - edges[row]
     chosen = minimisers(values[first[row] + inside], edges, PASSAGE_WORDS - PREFIX + 1)
     row, word = row[chosen], inside[chosen]
-    key = np.zeros(len(chosen), dtype=np.uint64)
-    for k in range(PREFIX):
-        key = mix(key + words.hashes[words.first[row] + word + k])
-    return row, key, word
-
+    at = words.first[row] + word
+    return row, range_hashes(words.hashes, at, at + PREFIX), word, np.minimum(word, LEFT), np.minimum(counts[row] - word, RIGHT)
 
-def words_around(words: Words, row: np.ndarray, word: np.ndarray) -> np.ndarray:
-    at = (words.first[row] + word)[:, None] + np.arange(-LEFT, RIGHT)
-    there = (at >= words.first[row][:, None]) & (at < words.first[row + 1][:, None])
-    return np.where(there, words.hashes[np.clip(at, 0, len(words.hashes) - 1)].astype(np.uint32) | np.uint32(1), 0)
 
-
-def extended(one: np.ndarray, word: np.ndarray, two: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def extended(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The match around each start, or nothing below ``PASSAGE_WORDS``."""
     same = (one == two) & (one != 0)
     left = np.cumprod(same[:, :LEFT][:, ::-1], axis=1).sum(axis=1)
     right = np.cumprod(same[:, LEFT:], axis=1).sum(axis=1)
     long = left + right >= PASSAGE_WORDS
-    return np.where(long, word - left, 0), np.where(long, word + right, 0)
+    return np.where(long, LEFT - left, 0), np.where(long, LEFT + right, 0)
+
+
+METHOD = Method(lambda words: (words.hashes, words.first), suffixes, extended, LEFT, RIGHT, PASSAGE_WORDS)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, first_word, end_word, other_doc_id): passages of 50 words or more that stand in other documents too."""
-    return document_passages(documents, shared_passages(documents, suffixes, words_around, extended, PASSAGE_WORDS))
+    return document_passages(documents, shared_passages(documents, METHOD))

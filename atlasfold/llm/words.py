@@ -128,6 +128,15 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     return mix(value[keep]), first
 
 
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values from each ``start`` up to its ``end``, the same wherever they stand."""
+    found = np.zeros(len(start), dtype=np.uint64)
+    length = end - start
+    for k in range(int(length.max(initial=0))):
+        found = np.where(k < length, found * _BASE + values[np.minimum(start + k, len(values) - 1)], found)
+    return mix(found)
+
+
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 24) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of whole rows with at most ``limit`` bytes of text (or one longer row)."""
     for batch in batches:

@@ -10,6 +10,9 @@
 A key with very many of these is dealt out to several groups by a hash of the
 text.  The text of lowest id joins each of them, so every text meets another
 one, though not every other one.  Passages are ranges of words, counted from 0.
+
+Where one word is repeated over and over, only the ends of that run have seeds;
+its middle may be missing from a passage.
 """
 
 from __future__ import annotations

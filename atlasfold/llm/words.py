@@ -168,7 +168,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, enough: int = 1 <<
 
 
 def minimisers(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
-    """The places that hold the lowest value of any ``width`` consecutive ones within a row, all of them among equals."""
+    """The places that hold the lowest value of any ``width`` consecutive ones within a row, all of them among equals.
+
+    Where one value follows itself over and over, only the first and the last of the run count.
+    """
     if len(values) < width:
         return np.zeros(0, dtype=np.int64)
     lowest = _sliding(np.minimum, values, width)
@@ -176,7 +179,11 @@ def minimisers(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
         lowest[max(0, end - width + 1) : end] = 0
     # A place is lowest somewhere if the highest of these minima, over the stretches that hold it, is its own value.
     edge = np.zeros(width - 1, dtype=np.uint64)
-    return np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), width) == values)
+    found = _sliding(np.maximum, np.concatenate([edge, lowest, edge]), width) == values
+    same = values[1:] == values[:-1]
+    same[first[1:-1][(first[1:-1] > 0) & (first[1:-1] < len(values))] - 1] = False
+    found[1:-1] &= ~(same[:-1] & same[1:])
+    return np.flatnonzero(found)
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

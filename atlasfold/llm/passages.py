@@ -11,8 +11,9 @@ A key with very many of these is dealt out to several groups by a hash of the
 text.  The text of lowest id joins each of them, so every text meets another
 one, though not every other one.  Passages are ranges of words, counted from 0.
 
-Where one word is repeated over and over, only the ends of that run have seeds;
-its middle may be missing from a passage.
+Where one word is repeated over and over, only the ends of that run have seeds.
+Runs of at least a passage's length are matched as a whole, by their word; of a
+shorter one that begins or ends a passage, some words may be missing there.
 """
 
 from __future__ import annotations
@@ -57,7 +58,10 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def all_seeds(documents: DataFrame, method: Method) -> DataFrame:
-    """(key, text_id, place, same) of every seed; ``place`` also holds the extent of the surroundings in its low 16 bits."""
+    """(key, text_id, place, same, run) of every seed; ``place`` also holds the extent of the surroundings in its low 16 bits.
+
+    Runs of one repeated word come along, with that word as key and the number of words in ``run``, which is else 0.
+    """
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, limit=1 << 21):
@@ -67,14 +71,36 @@ def all_seeds(documents: DataFrame, method: Method) -> DataFrame:
             at = first[row] + place
             same = mix(range_hashes(values, at - before, at + after) + (before * 256 + after).astype(np.uint64))
             packed = (place << 16) | (before << 8) | after
-            yield _batch(key=key.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], place=packed, same=same.view(np.int64))
-
-    return documents.select(text_key().alias("text_id"), "text").mapInArrow(seeded, "key long, text_id long, place long, same long")
+            run_row, word, begin, length = word_runs(words)
+            zeros = np.zeros(len(row), dtype=np.int64)
+            yield _batch(
+                key=np.concatenate([key, word]).view(np.int64),
+                text_id=batch.column("text_id").to_numpy()[np.concatenate([row, run_row])],
+                place=np.concatenate([packed, begin << 16]),
+                same=np.concatenate([same, word]).view(np.int64),
+                run=np.concatenate([zeros, length]),
+            )
+
+    schema = "key long, text_id long, place long, same long, run long"
+    return documents.select(text_key().alias("text_id"), "text").mapInArrow(seeded, schema)
+
+
+def word_runs(words: Words) -> tuple[np.ndarray, ...]:
+    """Row, word, first word's number and length of every run of one word that is as long as a passage."""
+    opens = np.ones(len(words.hashes), dtype=bool)
+    opens[1:] = words.hashes[1:] != words.hashes[:-1]
+    opens[words.first[:-1][np.diff(words.first) > 0]] = True
+    start = np.flatnonzero(opens)
+    length = np.diff(np.append(start, len(opens)))
+    start, length = start[length >= PASSAGE_WORDS], length[length >= PASSAGE_WORDS]
+    row = np.searchsorted(words.first, start, side="right") - 1
+    return row, words.hashes[start], start - words.first[row], length
 
 
 def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
     """(text_id, first_word, end_word, other_id): passages that each text shares with another one, overlaps merged."""
-    every = saved(all_seeds(documents, method))
+    with_runs = saved(all_seeds(documents, method))
+    every, runs = with_runs.where("run = 0").drop("run"), with_runs.where("run > 0")
     keys = every.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"))
     found = saved(every.join(keys.where("lowest < highest").select("key"), "key"))
     alike = found.groupBy("key", "same").agg(
@@ -82,14 +108,17 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
     )
     alike = saved(alike)
     place, before, after = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    other = F.when(F.col("text_id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest")).alias("other_id")
     extra = PASSAGE_WORDS - method.width
     enough = (F.col("lowest") < F.col("highest")) & (before + after >= method.width)
     equal = found.join(alike.where(enough).select("key", "same", "lowest", "highest"), ["key", "same"]).select(
         "text_id",
         (place - before).alias("first_word"),
         (place + after + extra).alias("end_word"),
-        F.when(F.col("text_id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest")).alias("other_id"),
+        other,
     )
+    words = runs.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest")).where("lowest < highest")
+    repeated = runs.join(words, "key").select("text_id", place.alias("first_word"), (place + F.col("run")).alias("end_word"), other)
     # One seed for each kind of surroundings; those of a passage found above only serve as partners.
     kinds = alike.select("key", F.col("lowest").alias("text_id"), "place")
     groups = kinds.groupBy("key").agg(F.min("text_id").alias("first_text"), F.max("text_id").alias("last_text"), F.count("*").alias("n"))
@@ -125,7 +154,7 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
             yield _batch(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=text[two])
 
     met = met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long")
-    return merged(equal.union(met))
+    return merged(equal.union(repeated).union(met))
 
 
 def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place: np.ndarray, method: Method) -> np.ndarray:

@@ -92,8 +92,12 @@ def parse_record(record: bytes) -> tuple:
     refers = warc.get("warc-refers-to")
     kind = warc["warc-type"]
     return (
-        page_of(warc["warc-record-id"]), warc["warc-target-uri"], int(parse_headers(http)["content-length"]),
-        warc["warc-payload-digest"].removeprefix("sha1:"), kind, page_of(refers) if refers else None,
+        page_of(warc["warc-record-id"]),
+        warc["warc-target-uri"],
+        int(parse_headers(http)["content-length"]),
+        warc["warc-payload-digest"].removeprefix("sha1:"),
+        kind,
+        page_of(refers) if refers else None,
         payload if kind == "response" else None,
     )
 
@@ -190,7 +194,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of normalised archives, each inflated by itself at the place its index gives."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+        types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+        schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, RECORDS.split(", "))])
         for batch in batches:
             for content, index in zip(batch.column("content"), batch.column("index")):
                 archive = memoryview(content.as_buffer())
@@ -206,6 +211,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
     """Store pages as seekable archives in new folders below ``folder``, and read them back."""
+    if pages.isEmpty():
+        return pages.sparkSession.createDataFrame([], RECORDS)
     spark, run = pages.sparkSession, f"{folder.rstrip('/')}/warc-{uuid.uuid4().hex}"
     write_archives(with_originals(pages, min_bytes), f"{run}/streams")
     normalise_archives(spark, f"{run}/streams", f"{run}/archives")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasfold.llm.components import connected_components
-from atlasfold.llm.tables import one_text_each, saved, text_key
+from atlasfold.llm.tables import one_text_each, saved, sized_for_join, text_key
 from atlasfold.llm.words import by_bytes, mix, shingles, split_words, whole_groups
 
 SIMILARITY = 0.8
@@ -209,8 +209,13 @@ def document_classes(documents: DataFrame, **options) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
     """The document of smallest id of each class, with all its columns; of repeated rows, one."""
-    chosen = near_duplicate_classes(documents, **options).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    chosen = saved(chosen.groupBy("class_id").agg(F.min("text_id").alias("text_id")))
-    rows = documents.select(F.struct("*").alias("row"), text_key().alias("text_id"), F.col("doc_id").cast("long").alias("class_id"))
-    same = (rows["text_id"] == chosen["text_id"]) & rows["class_id"].eqNullSafe(chosen["class_id"])
-    return rows.join(chosen, same, "left_semi").groupBy("text_id").agg(F.first("row").alias("row")).select("row.*")
+    classes = saved(near_duplicate_classes(documents, **options))
+    lowest = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_id").alias("text_id"))
+    # Texts that go altogether, and texts of which one of several copies stays, are far fewer than all.
+    others = sized_for_join(saved(classes.join(lowest, "text_id", "left_anti").select("text_id")))
+    copied = sized_for_join(saved(classes.where("n_copies > 1").select("text_id", F.col("doc_id").alias("lowest"))))
+    rows = documents.select(F.struct("*").alias("row"), text_key().alias("text_id"), F.col("doc_id").cast("long").alias("doc_id"))
+    rows = rows.join(others, "text_id", "left_anti")
+    single = rows.join(copied, "text_id", "left_anti").select("row.*")
+    several = rows.join(copied, "text_id").where(F.col("doc_id").eqNullSafe(F.col("lowest")))
+    return single.union(several.groupBy("text_id").agg(F.first("row").alias("row")).select("row.*"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from atlasfold.operators.util import checkpoint_dir
 
+BROADCAST_BYTES = 32 << 20
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new folder of the shared checkpoint folder and read it back.
@@ -27,7 +29,12 @@ def text_key(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def sized_for_join(keys: DataFrame) -> DataFrame:
+    """A saved table of one or two long columns, to be broadcast if its counted rows take 32 MB at most."""
+    return F.broadcast(keys) if keys.count() * 8 * len(keys.columns) <= BROADCAST_BYTES else keys
+
+
 def one_text_each(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """(text_id, text) once for each text_id of ``ids``; copies are dropped before the shuffle where they can be."""
     keyed = documents.select(text_key().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return keyed.join(ids.select("text_id"), "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
+    return keyed.join(sized_for_join(saved(ids.select("text_id"))), "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))

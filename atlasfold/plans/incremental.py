@@ -66,12 +66,14 @@ def dictionary_fingerprint(inputs: Inputs) -> str:
     """Fingerprint of the data model and the column notes (both small)."""
     model = inputs.data_model
     notes = inputs.column_notes
-    row = model.agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*model.columns)).alias("h")
-    ).crossJoin(
-        notes.agg(F.count(F.lit(1)).alias("m"), F.bit_xor(F.xxhash64(*notes.columns)).alias("g"))
-    ).first()
-    return f"{row['n']}:{row['h']}:{row['m']}:{row['g']}"
+
+    def fingerprint(table: DataFrame) -> str:
+        # As JSON with its nulls, a text that moves to an empty neighbouring column changes the hash.
+        row = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
+        n, h = table.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(row))).first()
+        return f"{n}:{h}"
+
+    return f"{fingerprint(model)}:{fingerprint(notes)}"
 
 
 def manifest_state(stages: Stages, reviewed: DataFrame, fingerprint: str) -> DataFrame:

@@ -72,25 +72,18 @@ class Inputs:
     def column_notes(self) -> DataFrame:
         return self._get("column_notes", lambda: src.scan_column_notes(self.spark, self.folder))
 
-    SMALL_TABLES = ("projects", "centers", "data_model", "column_notes")
-
     def small(self, name: str, max_rows: int) -> DataFrame:
-        """A dictionary-sized input, hinted for broadcast after one size check.
+        """A dictionary-sized input, hinted for broadcast after a size check.
 
-        The four small tables are checked together in one job the first time
-        any of them is asked for; a table over the bound is returned without
+        Each table is read and checked the first time it is asked for, so a job
+        needs only its own tables.  A table over the bound is returned without
         the hint, so joins with it fall back to a shuffle.
         """
-        if not hasattr(self, "_small_ok"):
-            frames = {n: getattr(self, n) for n in self.SMALL_TABLES}
-            probe = None
-            for n, df in frames.items():
-                part = df.limit(max_rows + 1).select(F.lit(n).alias("t"))
-                probe = part if probe is None else probe.unionByName(part)
-            counts = {r["t"]: r["n"] for r in probe.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
-            self._small_ok = {n: counts.get(n, 0) <= max_rows for n in self.SMALL_TABLES}
         df = getattr(self, name)
-        return F.broadcast(df) if self._small_ok[name] else df
+        checked = self.__dict__.setdefault("_small_ok", {})
+        if name not in checked:
+            checked[name] = df.limit(max_rows + 1).count() <= max_rows
+        return F.broadcast(df) if checked[name] else df
 
     def is_small(self, name: str, max_rows: int) -> bool:
         """Whether a dictionary-sized input passed its size check."""

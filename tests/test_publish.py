@@ -94,3 +94,20 @@ def test_partition_count_does_not_matter(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many and sum(few.values()) > 0
+
+
+def test_model_fingerprint_sees_text_that_moves_between_columns(spark, data_root):
+    from atlasfold.plans.incremental import dictionary_fingerprint
+
+    inputs = Inputs(spark, f"{data_root}/sf0.001")
+    model = inputs.data_model
+    swapped = F.when(F.col("DependsOn").isNull(), F.col("Valid_Values")).otherwise(F.col("DependsOn"))
+    kept = F.when(F.col("DependsOn").isNull(), F.lit(None)).otherwise(F.col("Valid_Values"))
+    moved = model.withColumns({"DependsOn": swapped, "Valid_Values": kept}).select(model.columns)
+    assert dictionary_fingerprint(inputs) != dictionary_fingerprint(inputs.replace(data_model=moved))
+
+
+def test_a_job_reads_only_its_own_tables(spark, data_root, scratch):
+    for name in ("file_view", "projects", "centers"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    assert queries.chosen_manifests(spark, scratch).count() > 0

@@ -3,7 +3,7 @@
 from atlasfold.functions.storage import cloud_scheme, cloud_storage_path
 from atlasfold.functions.text import (
     contains_any,
-    count_char,
+    ends_in_quotes,
     normalize_label,
     null_if_token,
     sanitize_name,
@@ -16,7 +16,7 @@ __all__ = [
     "cloud_scheme",
     "cloud_storage_path",
     "contains_any",
-    "count_char",
+    "ends_in_quotes",
     "normalize_label",
     "null_if_token",
     "sanitize_name",

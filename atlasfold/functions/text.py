@@ -11,10 +11,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field, found right after the start of the text or a comma: either a
-# double-quoted field (doubled quotes inside) or a run of non-comma text.
-# Possessive quantifiers keep the regex engine from recursing on long cells.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# The inside of a double-quoted CSV field, with doubled quotes.  Possessive
+# quantifiers keep the regex engine from recursing on long cells.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# One CSV field, found right after the start of the text or a comma: a quoted
+# part with any text up to the next comma, or a run of non-comma text.
+CSV_FIELD_PATTERN = rf'(?<=^|,)("{QUOTED_TEXT}"[^,]*+|[^,]*+)'
+# Closed fields, then one whose quotes are still open at the end of the text.
+OPEN_QUOTES_PATTERN = rf'\A(?:(?:"{QUOTED_TEXT}"[^,]*+|[^",][^,]*+|),)*+"{QUOTED_TEXT}\z'
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -49,7 +53,8 @@ def split_csv_fields(text: Column) -> Column:
     """Split one CSV record into its unquoted fields.
 
     Quoted fields may hold commas, line breaks and doubled quotes; a quote in
-    the middle of an unquoted field is kept as text.  The result has one entry
+    the middle of an unquoted field is kept as text, and so is what follows a
+    closing quote.  The result has one entry
     per field, so its size is the record's field count.
     """
     raw = F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1)
@@ -57,14 +62,14 @@ def split_csv_fields(text: Column) -> Column:
 
 
 def unquote_field(raw: Column) -> Column:
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    inner = F.regexp_extract(raw, f'^"({QUOTED_TEXT})"', 1)
+    rest = F.substring(raw, F.length(inner) + 3, F.length(raw))
+    return F.when(raw.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(raw)
 
 
-def count_char(text: Column, char: str) -> Column:
-    """Occurrences of one character in the text."""
-    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+def ends_in_quotes(text: Column) -> Column:
+    """Whether CSV text that begins at a field's start ends inside a quoted field."""
+    return text.contains('"') & text.rlike(OPEN_QUOTES_PATTERN)
 
 
 def null_if_token(value: Column, tokens: Iterable[str]) -> Column:

@@ -3,8 +3,14 @@
 Each manifest is stored as rows ``(manifest_id, record_no, record)``; taken in
 ``record_no`` order, a manifest's records form one CSV file.  A quoted field
 may hold line breaks, so a CSV row can span several records.  Parsing needs two
-running quantities per manifest: the quote parity (am I inside a quoted field?)
-and the count of rows so far (to number data rows 1, 2, ...).
+running quantities per manifest: the quote state (does this record begin inside
+a quoted field?) and the count of rows so far (to number data rows 1, 2, ...).
+
+A quote opens a field only at the field's start; elsewhere it is text, as in
+``5" disc``.  So each record maps the state it begins in to the state it ends
+in: it keeps it, swaps it, or ends in one state whatever came before.  The state
+at any point is that of the last such fixed end, swapped once for every
+swapping record since, which two running window functions tell.
 
 Computing them with one window per manifest would send a whole manifest to a
 single task, and one manifest may hold a large share of all records.  Instead
@@ -17,7 +23,7 @@ records are cut into blocks of ``block_size`` consecutive record numbers:
 3. joining that table back on ``(manifest_id, block)`` gives every record its
    row index without ever grouping a whole manifest.
 
-Rows that span records (a start record with an odd number of quotes plus its
+Rows that span records (a record that ends inside a quoted field plus its
 continuation records) are rare; only they are grouped and re-joined with line
 feeds.  Manifests whose quotes never close are reported, not parsed.
 """
@@ -26,10 +32,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from atlasfold.functions.text import BYTE_ORDER_MARK, count_char, split_csv_fields
+from atlasfold.functions.text import BYTE_ORDER_MARK, ends_in_quotes, split_csv_fields
 from atlasfold.operators.util import materialize
 
 
@@ -69,12 +75,32 @@ def attach_to_blocks(rows: DataFrame, per_manifest: DataFrame, blocks: DataFrame
     return rows.join(spread, ["manifest_id", "blk"])
 
 
+def with_quote_state(df: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add what :func:`begins_in_quotes` needs, from ``fixed_end`` and ``swap``.
+
+    ``fixed_end`` is 0 or 1 where a row ends outside or inside quotes whatever
+    came before, else null; ``swap`` is 1 where it swaps the state, else 0.
+    """
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        df.withColumn("swaps_before", F.coalesce(F.sum("swap").over(before), F.lit(0)))
+        .withColumn("anchor", (F.col("fixed_end") + F.col("swaps_before")) % 2)
+        .withColumn("anchor_before", F.last("anchor", ignorenulls=True).over(before))
+    )
+
+
+def begins_in_quotes(start: int) -> Column:
+    """Whether a row begins inside quotes, when the first row of its window began in state ``start``."""
+    return ((F.coalesce(F.col("anchor_before"), F.lit(start)) + F.col("swaps_before")) % 2) == 1
+
+
 def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifests:
     """Parse ``(manifest_id, record_no, record)`` into rows, headers and status."""
     block_size = int(block_size)
     if block_size < 1:
         raise ValueError("block_size must be positive")
 
+    text = F.col("text")
     rec = records.select(
         "manifest_id",
         "record_no",
@@ -83,24 +109,40 @@ def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifest
         F.regexp_replace("record", r"\r\z", "").alias("text"),
     ).withColumns(
         {
-            "q_odd": (count_char(F.col("text"), '"') % 2).cast("int"),
-            "blank": (F.col("text") == "") | (F.col("text") == BYTE_ORDER_MARK),
+            "empty": text == "",
+            "marked": text.startswith(BYTE_ORDER_MARK),
+            "only_mark": text == BYTE_ORDER_MARK,
+            "end0": ends_in_quotes(text),
+            "end1": ends_in_quotes(F.concat(F.lit('"'), text)),
+            "end_unmarked": ends_in_quotes(F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")),
         }
     )
+    # Only a byte-order mark before a manifest's first record is no text.
+    first = records.groupBy("manifest_id").agg(F.min("record_no").alias("first_no"))
+    first = first.withColumn("blk", F.expr(f"first_no div {block_size}"))
+    rec = rec.join(first, ["manifest_id", "blk"], "left")
 
     # Pass 1: running counts inside each block, for both start states.
     in_block = Window.partitionBy("manifest_id", "blk").orderBy("record_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rec = rec.withColumn("idx_in_blk", F.row_number().over(in_block) - 1)
+    is_first = (F.col("idx_in_blk") == 0) & F.coalesce(F.col("record_no") == F.col("first_no"), F.lit(False))
+    rec = rec.withColumn("has_mark", is_first & F.col("marked")).withColumns(
+        {
+            "blank": F.col("empty") | (F.col("has_mark") & F.col("only_mark")),
+            "opens": F.when(F.col("has_mark"), F.col("end_unmarked")).otherwise(F.col("end0")),
+        }
+    )
     rec = rec.withColumns(
         {
-            "idx_in_blk": F.row_number().over(in_block) - 1,
-            "odd_before": F.coalesce(F.sum("q_odd").over(before), F.lit(0)),
+            "fixed_end": F.when(F.col("opens") == F.col("end1"), F.col("opens").cast("int")),
+            "swap": (F.col("opens") & ~F.col("end1")).cast("int"),
         }
     )
-    inq0 = (F.col("odd_before") % 2) == 1  # inside quotes if the block starts outside
+    rec = with_quote_state(rec, in_block)
+    inq0, inq1 = begins_in_quotes(0), begins_in_quotes(1)
     start0 = (~inq0 & ~F.col("blank")).cast("int")
-    start1 = (inq0 & ~F.col("blank")).cast("int")
+    start1 = (~inq1 & ~F.col("blank")).cast("int")
     rec = rec.withColumns(
         {
             "s0": F.sum(start0).over(upto),
@@ -112,25 +154,28 @@ def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifest
 
     block_stats = rec.groupBy("manifest_id", "blk").agg(
         F.count(F.lit(1)).alias("n_rec"),
-        F.sum("q_odd").alias("n_odd"),
+        F.sum("swap").alias("swaps"),
+        F.max_by("anchor", F.when(F.col("anchor").isNotNull(), F.col("idx_in_blk"))).alias("last_anchor"),
         F.sum("start0").alias("n_s0"),
         F.sum("start1").alias("n_s1"),
         F.sum(F.col("blank").cast("int")).alias("n_blank"),
         F.max(F.col("has_cr").cast("int")).alias("any_cr"),
-        F.max(
-            F.when(F.col("idx_in_blk") == 0, F.col("text").startswith(BYTE_ORDER_MARK))
-        ).alias("bom_at_start"),
+        F.max("has_mark").alias("has_mark"),
+    )
+    block_swaps = F.coalesce(F.col("swaps"), F.lit(0)) % 2
+    block_stats = block_stats.withColumns(
+        {
+            "fixed_end": (F.col("last_anchor") + block_swaps) % 2,
+            "swap": F.when(F.col("last_anchor").isNull(), block_swaps).otherwise(0),
+        }
     )
 
     # Pass 2: prefix sums over the (few) blocks of each manifest.
     over_blocks = Window.partitionBy("manifest_id").orderBy("blk")
     prev_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_stats.withColumns(
-        {
-            "odd_before_blk": F.coalesce(F.sum("n_odd").over(prev_blocks), F.lit(0)),
-            "rec_before_blk": F.coalesce(F.sum("n_rec").over(prev_blocks), F.lit(0)),
-        }
-    ).withColumn("p", (F.col("odd_before_blk") % 2).cast("int"))
+    prefix = with_quote_state(block_stats, over_blocks)
+    prefix = prefix.withColumn("p", begins_in_quotes(0).cast("int"))
+    prefix = prefix.withColumn("end", F.coalesce("fixed_end", (F.col("p") + F.col("swap")) % 2))
     prefix = prefix.withColumn(
         "starts_before_blk",
         F.coalesce(
@@ -147,44 +192,39 @@ def parse_records(records: DataFrame, block_size: int = 65536) -> ParsedManifest
         F.sum("n_rec").alias("n_records"),
         F.sum("n_blank").alias("n_blank"),
         (F.max("any_cr") > 0).alias("has_crlf"),
-        F.coalesce(
-            F.max(F.when(F.col("rec_before_blk") == 0, F.col("bom_at_start"))), F.lit(False)
-        ).alias("has_bom"),
-        ((F.sum("n_odd") % 2) == 1).alias("unterminated"),
+        F.coalesce(F.max("has_mark"), F.lit(False)).alias("has_bom"),
+        (F.max_by("end", "blk") == 1).alias("unterminated"),
     )
 
     blocks = prefix.select("manifest_id", "blk")
     block_facts = prefix.join(
         status_base.select("manifest_id", "unterminated"), "manifest_id"
-    ).select("manifest_id", "blk", "p", "starts_before_blk", "rec_before_blk", "unterminated")
+    ).select("manifest_id", "blk", "p", "starts_before_blk", "unterminated")
 
     # Pass 3: every record learns its quote state and logical row index.
     rec = rec.join(block_facts, ["manifest_id", "blk"]).where(~F.col("unterminated"))
-    in_quote = ((F.col("p") + F.col("odd_before")) % 2) == 1
+    in_quote = F.when(F.col("p") == 0, inq0).otherwise(inq1)
     rec = rec.select(
         "manifest_id",
         "blk",
         "record_no",
-        "q_odd",
+        "opens",
         in_quote.alias("in_quote"),
         (~in_quote & ~F.col("blank")).alias("is_start"),
         (
             F.col("starts_before_blk")
             + F.when(F.col("p") == 0, F.col("s0")).otherwise(F.col("s1"))
         ).alias("row_idx"),
-        F.when(
-            (F.col("rec_before_blk") + F.col("idx_in_blk")) == 0,
-            F.regexp_replace("text", "^" + BYTE_ORDER_MARK, ""),
-        )
+        F.when(F.col("has_mark"), F.regexp_replace("text", "^" + BYTE_ORDER_MARK, ""))
         .otherwise(F.col("text"))
         .alias("text"),
     )
 
-    single = rec.where(F.col("is_start") & (F.col("q_odd") == 0)).select(
+    single = rec.where(F.col("is_start") & ~F.col("opens")).select(
         "manifest_id", "blk", "row_idx", "text"
     )
     spanning = (
-        rec.where((F.col("is_start") & (F.col("q_odd") == 1)) | F.col("in_quote"))
+        rec.where((F.col("is_start") & F.col("opens")) | F.col("in_quote"))
         .groupBy("manifest_id", "row_idx")
         .agg(
             F.min("blk").alias("blk"),

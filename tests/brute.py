@@ -57,11 +57,10 @@ def parse_manifest(records: list[str]):
     recs = [r[:-1] if r.endswith("\r") else r for r in records]
     if recs and recs[0].startswith("\ufeff"):
         recs[0] = recs[0][1:]
-    text = "\n".join(recs)
-    if text.count('"') % 2:
+    *rows, last = csv.reader(io.StringIO("\n".join([*recs, "end"])))
+    if last != ["end"]:
         return False, None, None
-    rows = [r for r in csv.reader(io.StringIO(text)) if r != []]
-    rows = [r for r in rows if r != ["\ufeff"]]
+    rows = [r for r in rows if r != []]
     if not rows:
         return False, None, None
     header, data = rows[0], rows[1:]

@@ -24,10 +24,11 @@ def expected_cells(files: dict[str, list[str]]):
         recs = [r[:-1] if r.endswith("\r") else r for r in recs]
         if recs and recs[0].startswith("\ufeff"):
             recs[0] = recs[0][1:]
-        text = "\n".join(recs)
-        if text.count('"') % 2:
+        # An open quote swallows the row added after the last record.
+        *rows, last = csv.reader(io.StringIO("\n".join([*recs, "end"])))
+        if last != ["end"]:
             continue
-        rows = [r for r in csv.reader(io.StringIO(text)) if r != []]
+        rows = [r for r in rows if r != []]
         if not rows or any(len(r) > len(rows[0]) for r in rows[1:]):
             continue
         header = rows[0]
@@ -59,6 +60,11 @@ FILES = {
     "m_open": ["Component,A", 'Demo,"never closed'],
     "m_repeat": ["Component,A,A,a", "Demo,1,2,3"],
     "m_header_only": ["Component,A"],
+    "m_inch": ["Component,Size,Note", 'Demo,5" disc,x', 'Demo,"5" tubes,y', 'Demo,6",z', 'Demo,"a, ""b"" "c" d,e'],
+    "m_reopen": ["Component,A,B", 'Demo,"one', 'two","three', 'four"', 'Demo,5" x,"p', '"', "Demo,q,r"],
+    "m_late_mark": ["Component,A", "Demo,1", "\ufeff", '\ufeff"x', "Demo,2"],
+    "m_only_mark": ["\ufeff", "Component,A", "Demo,1"],
+    "m_marked_quote": ['\ufeff"Component","A', 'B"', "Demo,1"],
     "m_quotes": ['Component,Q', 'Demo,"say ""hi"", then, go"', 'Demo,""'],
 }
 
@@ -78,6 +84,27 @@ def test_formatting_traps(spark):
     assert (("m_span", 1, 2, "Notes", "first line\nsecond line\nthird")) in spanning
 
 
+def test_long_cells(spark):
+    """A quoted cell of several megabytes, over many lines and with many quotes."""
+    csv.field_size_limit(1 << 26)
+    cell = ['Demo,"start'] + ['say ""hi"", then go ' * 10_000] * 20 + ['end",x', "Demo,1,2"]
+    files = {"m": ["Component,A,B", *cell, "Demo," + "a" * 3_000_000 + ",b", 'Demo,' + '5" ' * 500_000 + ",c"]}
+    assert cells(spark, files, 4)[0] == expected_cells(files)
+
+
+line_text = st.text(alphabet=st.sampled_from(list('a,"')), max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    files=st.dictionaries(st.sampled_from("uvwxyz"), st.lists(line_text, min_size=1, max_size=7), min_size=3),
+    block_size=st.sampled_from([1, 2, 4, 1000]),
+)
+def test_stray_quotes_match_csv_library(spark, files, block_size):
+    files = {name: ["h,h2,h3,h4,h5,h6,h7", *lines] for name, lines in files.items()}
+    assert cells(spark, files, block_size)[0] == expected_cells(files)
+
+
 cell_text = st.text(alphabet=st.sampled_from(list('ab ,"\n')), max_size=6)
 
 

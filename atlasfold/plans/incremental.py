@@ -272,7 +272,7 @@ def incremental_refresh(
     widths = spark.createDataFrame(
         [(c, len(cols)) for c, cols in specs.items()], "component string, n_columns bigint"
     )
-    return (
+    summary = materialize(
         manifests.join(counts, "component", "left")
         .join(widths, "component")
         .select(
@@ -283,3 +283,5 @@ def incremental_refresh(
             F.col("n_columns").cast("long"),
         )
     )
+    publish.remove_staged(spark, staging)
+    return summary

@@ -311,8 +311,10 @@ def accessory_manifest_table(spark: SparkSession, tables: str) -> DataFrame:
 # -- writing jobs ---------------------------------------------------------------
 def default_publish_root(spark: SparkSession) -> str:
     """Where the writing jobs publish when no target is given: a ``published``
-    folder inside the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/published"
+    folder inside the shared folder of the setting ``spark.checkpoint.dir``, the
+    same in every session, or else inside the session's checkpoint folder."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/published"
 
 
 def publish_component_table(

@@ -9,12 +9,12 @@ Order of work:
    component, to a staging table in the shared checkpoint folder;
 5. replace each component's table with its typed, documented projection of
    the staging table (partition pruning reads only that component), a few
-   components at a time;
+   components at a time, and remove the staging table;
 6. replace the rejected-manifest report.
 
-Tables of components absent from the run are not touched.  Every write is an
-overwrite through Spark's commit protocol, so a rerun after a stop produces
-the same tables without duplicates.
+Tables of components absent from the run are not touched.  A table is replaced
+only once its successor is written whole, so a rerun after a stop produces the
+same tables without duplicates.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
-from atlasfold.operators.util import checkpoint_dir
+from atlasfold.operators.util import checkpoint_dir, materialize
 from atlasfold.plans import publish
 from atlasfold.plans.stages import Inputs, Stages
 
@@ -37,9 +37,12 @@ def staging_path(spark: SparkSession, run_id: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/staging-{run_id}"
 
 
-def write_staging(stages: Stages, path: str) -> DataFrame:
-    """Write all components' distinct rows once, partitioned by component."""
-    stages.distinct_rows.write.mode("errorifexists").partitionBy("component").parquet(path)
+def write_staging(stages: Stages, path: str, components: list[str] | None = None) -> DataFrame:
+    """Write the distinct rows of the given (default: all) components once, partitioned by component."""
+    rows = stages.distinct_rows
+    if components is not None:
+        rows = rows.where(F.col("component").isin(components))
+    rows.write.mode("errorifexists").partitionBy("component").parquet(path)
     return stages.spark.read.parquet(path)
 
 
@@ -65,9 +68,8 @@ def publish_components(
     for c in specs:
         publish.safe_sink_name(c)
     run_id = run_id or uuid.uuid4().hex
-    staged = write_staging(stages, staging_path(spark, run_id))
-    if components is not None:
-        staged = staged.where(F.col("component").isin(components))
+    staging = staging_path(spark, run_id)
+    staged = write_staging(stages, staging, components)
 
     def write_one(component: str) -> None:
         table = publish.project_component(staged, component, specs[component])
@@ -86,7 +88,7 @@ def publish_components(
     widths = spark.createDataFrame(
         [(c, len(cols)) for c, cols in specs.items()], "component string, n_columns bigint"
     )
-    return (
+    summary = materialize(
         manifests.join(counts, "component", "left")
         .join(widths, "component")
         .select(
@@ -97,6 +99,8 @@ def publish_components(
             F.col("n_columns").cast("long"),
         )
     )
+    publish.remove_staged(spark, staging)
+    return summary
 
 
 def write_rejected_report(stages: Stages, report_root: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,18 @@ def test_publish_twice_equals_once(spark, data_root, scratch):
     assert spark_rows(again) == spark_rows(queries.imaging_level2_table(spark, folder))
 
 
+def test_failed_write_keeps_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    publish.overwrite_table(spark.range(5), path)
+    stops = F.when(F.col("id") == 7, F.raise_error(F.lit("stop"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="stop"):
+        publish.overwrite_table(spark.range(10).select(stops.alias("id")), path)
+    assert publish.read_table(spark, path).count() == 5
+    assert not [name for name in os.listdir(scratch.removeprefix("file:")) if name.startswith("_staged")]
+    publish.overwrite_table(publish.read_table(spark, path).where("id < 2"), path)
+    assert publish.read_table(spark, path).count() == 2
+
+
 def test_collision_stops_before_writing(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     inputs = Inputs(spark, folder)

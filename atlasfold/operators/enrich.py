@@ -2,9 +2,9 @@
 
 Assay rows get the size, checksum and cloud path of the file their entityId
 names, then one row per matching release row; accessory rows get the release
-row of the entity their link column names.  Keys may be null: the reference
-behaviour is a null-safe match, which :func:`null_safe_left_join` computes
-without sending all null keys to one task.
+row of the entity their link column names.  Keys may be null: null
+matches null, which :func:`null_safe_left_join` computes without sending all
+null keys to one task.
 """
 
 from __future__ import annotations

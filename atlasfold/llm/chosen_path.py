@@ -71,9 +71,9 @@ def buckets(texts: DataFrame, runs: int, block: int) -> DataFrame:
         return saved(rows.groupBy("path", *more).agg(F.count("*").alias("n"), members).where("n > 1"))
 
     def filed(rows: DataFrame, first: int, count: int, parent: Column) -> DataFrame:
-        """The rows once for each of ``count`` sampled shingles."""
-        own = rows.select("text_id", "samples", parent.alias("parent"), F.posexplode(F.slice("samples", first + 1, count)).alias("k", "sample"))
-        return own.select("text_id", "samples", "parent", F.xxhash64("parent", F.lit(first) + F.col("k"), "sample").alias("path"))
+        """The texts once for each of ``count`` sampled shingles, which stay behind: they are most of a row's bytes."""
+        own = rows.select("text_id", parent.alias("parent"), F.posexplode(F.slice("samples", first + 1, count)).alias("k", "sample"))
+        return own.select("text_id", "parent", F.xxhash64("parent", F.lit(first) + F.col("k"), "sample").alias("path"))
 
     rows = filed(texts.where("samples is not null"), 0, runs, F.lit(0).cast("long"))
     sizes = sized(rows)
@@ -82,8 +82,9 @@ def buckets(texts: DataFrame, runs: int, block: int) -> DataFrame:
     for split in range(SPLITS):
         if large.isEmpty():
             break
-        inside = rows.join(large.select("path", F.col("n").alias("whole")), "path")
-        parts = filed(inside, runs * (split + 1), runs, F.col("path"))
+        inside = rows.select("text_id", "path").join(sized_for_join(large.select("path")), "path")
+        sampled = inside.join(texts.select("text_id", "samples"), "text_id")
+        parts = saved(filed(sampled, runs * (split + 1), runs, F.col("path")))
         sizes = sized(parts, "parent")
         most = sizes.groupBy(F.col("parent").alias("path")).agg(F.max("n").alias("most"))
         split_up = large.join(most, "path", "left").withColumn("dense", F.coalesce("most", F.lit(0)) * 2 > F.col("n"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from atlasfold.llm.components import connected_components
 from atlasfold.llm.tables import one_text_each, saved, sized_for_join, text_key
-from atlasfold.llm.words import by_bytes, mix, shingles, split_words, whole_groups
+from atlasfold.llm.words import by_bytes, cut_groups, mix, shingles, split_words, whole_groups
 
 SIMILARITY = 0.8
 MISSED = 0.001
@@ -35,7 +35,7 @@ MISSED = 0.001
 BLOCK_TEXTS = 256
 #: How often a large bucket is split before its blocks are compared.
 SPLITS = 3
-_CELLS = 1 << 24
+_CELLS = 1 << 22
 
 
 def runs_for(similarity: float, missed: float = MISSED) -> int:
@@ -158,7 +158,8 @@ def text_links(documents: DataFrame, texts: DataFrame, similarity: float, runs:
     cells = cells.withColumn("cell", F.xxhash64("path", "low", "high")).join(paths.join(one, "text_id"), "text_id")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "cell"):
+        # The words of a text take many times its bytes, so few texts are split at a time.
+        for table in (part for whole in whole_groups(batches, "cell", 1 << 22) for part in cut_groups(whole, "cell")):
             values, first = shingles(split_words(table.column("text")))
             names = ("cell", "text_id", "path", "block", "low", "high")
             whole = {name: table.column(name).to_numpy() for name in names}

@@ -167,6 +167,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, enough: int = 1 <<
         yield pa.Table.from_batches(held)
 
 
+def cut_groups(table: pa.Table, key: str, column: str = "text", limit: int = 1 << 22) -> Iterator[pa.Table]:
+    """Cut a table of whole groups into ones with about ``limit`` bytes of text, or one larger group."""
+    keys = table.column(key).to_numpy()
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1])
+    _, offsets = text_bytes(table.column(column))
+    part = (offsets[starts] - offsets[0]) // limit
+    edges = [0, *starts[np.flatnonzero(np.diff(part)) + 1], table.num_rows]
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield table.slice(a, b - a)
+
+
 def minimisers(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
     """The places that hold the lowest value of any ``width`` consecutive ones within a row, all of them among equals.
 

@@ -233,6 +233,25 @@ def release_file_totals(released: DataFrame, active: DataFrame, files: DataFrame
     )
 
 
+def release_membership_conflicts(released: DataFrame) -> DataFrame:
+    """Entities listed in two releases with different packages, and how many rows a release join makes of each.
+
+    Of all (release, package) pairs of an entity, two differ in both parts
+    exactly when there are two releases and two packages among them.
+    """
+    both = F.col("Data_Release").isNotNull() & F.col("CDS_Release").isNotNull()
+    return (
+        released.where(F.col("entityId").isNotNull())
+        .groupBy("entityId")
+        .agg(
+            F.sort_array(F.collect_set(F.when(both, F.col("Data_Release")))).alias("data_releases"),
+            F.sort_array(F.collect_set(F.when(both, F.col("CDS_Release")))).alias("cds_releases"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        .where((F.size("data_releases") >= 2) & (F.size("cds_releases") >= 2))
+    )
+
+
 def release_component_counts(assay_releases: DataFrame) -> DataFrame:
     return (
         assay_releases.where(F.col("Data_Release").isNotNull())

@@ -274,6 +274,10 @@ def release_component_counts(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.release_component_counts(_stages(spark, tables).assay_with_releases)
 
 
+def release_membership_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    return profiles.release_membership_conflicts(src.scan_released_entities(spark, tables))
+
+
 def duplicate_rows_removed(spark: SparkSession, tables: str) -> DataFrame:
     s = _stages(spark, tables)
     before = s.published_rows.groupBy("component").agg(F.count(F.lit(1)).alias("n_before"))

@@ -33,8 +33,8 @@ from atlasfold.llm.words import Words, by_bytes, mix, range_hashes, split_words,
 PASSAGE_WORDS = 50
 #: Seeds of a key that meet in one task, about 20 MB.
 GROUP_SEEDS = 50_000
-
-
+#: Row, first value, end, the other row.
+Meeting = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Method:
@@ -44,8 +44,8 @@ class Method:
     values: Callable[[Words], tuple[np.ndarray, np.ndarray]]
     #: Row, key and place of each seed, and how many values before the place and from it on belong to its surroundings.
     seeds: Callable[[Words], tuple[np.ndarray, ...]]
-    #: From the surroundings of two lists of seeds: the first value and the end of what they share, empty if nothing.
-    compared: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    #: From the group, text and surroundings of seeds: what seeds of one group share.
+    meetings: Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[Meeting]]
     #: The most values before a place and from it on, below 256.
     left: int
     right: int
@@ -149,7 +149,10 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
             group, text, place = (table.column(c).to_numpy() for c in ("group", "text_id", "place"))
             around = b"".join(table.column("around").to_pylist())
             values = np.frombuffer(around, dtype=np.uint32).reshape(len(text), -1)
-            one, start, end, two = (np.concatenate(c) for c in zip(*meetings(group, text, values, method)))
+            found = list(method.meetings(group, text, values))
+            if not found:
+                continue
+            one, start, end, two = (np.concatenate(c) for c in zip(*found))
             begin = (place[one] >> 16) - method.left
             yield _batch(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=text[two])
 
@@ -165,10 +168,7 @@ def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place:
     return np.where(there, values[np.clip(at, 0, len(values) - 1)].astype(np.uint32) | np.uint32(1), np.uint32(0))
 
 
-Meeting = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-
-
-def meetings(group: np.ndarray, text: np.ndarray, values: np.ndarray, method: Method) -> Iterator[Meeting]:
+def equal_meetings(group: np.ndarray, text: np.ndarray, values: np.ndarray, method: Method, compared: Callable) -> Iterator[Meeting]:
     """What rows of one group and of different texts share: row, first value, end, the other row.
 
     Each row is compared with its neighbours in sorted order and with its
@@ -185,7 +185,7 @@ def meetings(group: np.ndarray, text: np.ndarray, values: np.ndarray, method: Me
     once = np.unique((one * len(group) + two)[text[one] != text[two]])
     for at in range(0, len(once) + 1, 50_000):
         one, two = np.divmod(once[at : at + 50_000], len(group))
-        start, end = method.compared(values[one], values[two])
+        start, end = compared(values[one], values[two])
         some = start < end
         yield one[some], start[some], end[some], two[some]
     crowded = np.flatnonzero(np.bincount(number)[number] > 2)

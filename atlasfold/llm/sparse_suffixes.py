@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from atlasfold.llm.passages import PASSAGE_WORDS, Method, document_passages, shared_passages
+from atlasfold.llm.passages import PASSAGE_WORDS, Method, document_passages, equal_meetings, shared_passages
 from atlasfold.llm.words import Words, minimisers, range_hashes, shingles
 
 PREFIX = PASSAGE_WORDS // 2
@@ -46,7 +46,7 @@ def extended(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(long, LEFT - left, 0), np.where(long, LEFT + right, 0)
 
 
-METHOD = Method(lambda words: (words.hashes, words.first), suffixes, extended, LEFT, RIGHT, PASSAGE_WORDS)
+METHOD = Method(lambda words: (words.hashes, words.first), suffixes, lambda *seeds: equal_meetings(*seeds, METHOD, extended), LEFT, RIGHT, PASSAGE_WORDS)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:

@@ -10,10 +10,6 @@
 A key with very many of these is dealt out to several groups by a hash of the
 text.  The text of lowest id joins each of them, so every text meets another
 one, though not every other one.  Passages are ranges of words, counted from 0.
-
-Where one word is repeated over and over, only the ends of that run have seeds.
-Runs of at least a passage's length are matched as a whole, by their word; of a
-shorter one that begins or ends a passage, some words may be missing there.
 """
 
 from __future__ import annotations
@@ -36,6 +32,7 @@ GROUP_SEEDS = 50_000
 #: Row, first value, end, the other row.
 Meeting = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
+
 @dataclass(frozen=True)
 class Method:
     """How an operator chooses and compares seeds."""
@@ -53,15 +50,12 @@ class Method:
     width: int
 
 
-def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+def batch_of(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
 def all_seeds(documents: DataFrame, method: Method) -> DataFrame:
-    """(key, text_id, place, same, run) of every seed; ``place`` also holds the extent of the surroundings in its low 16 bits.
-
-    Runs of one repeated word come along, with that word as key and the number of words in ``run``, which is else 0.
-    """
+    """(key, text_id, place, same) of every seed; ``place`` also holds the extent of the surroundings in its low 16 bits."""
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, limit=1 << 21):
@@ -71,36 +65,15 @@ def all_seeds(documents: DataFrame, method: Method) -> DataFrame:
             at = first[row] + place
             same = mix(range_hashes(values, at - before, at + after) + (before * 256 + after).astype(np.uint64))
             packed = (place << 16) | (before << 8) | after
-            run_row, word, begin, length = word_runs(words)
-            zeros = np.zeros(len(row), dtype=np.int64)
-            yield _batch(
-                key=np.concatenate([key, word]).view(np.int64),
-                text_id=batch.column("text_id").to_numpy()[np.concatenate([row, run_row])],
-                place=np.concatenate([packed, begin << 16]),
-                same=np.concatenate([same, word]).view(np.int64),
-                run=np.concatenate([zeros, length]),
-            )
-
-    schema = "key long, text_id long, place long, same long, run long"
-    return documents.select(text_key().alias("text_id"), "text").mapInArrow(seeded, schema)
-
+            yield batch_of(key=key.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], place=packed, same=same.view(np.int64))
 
-def word_runs(words: Words) -> tuple[np.ndarray, ...]:
-    """Row, word, first word's number and length of every run of one word that is as long as a passage."""
-    opens = np.ones(len(words.hashes), dtype=bool)
-    opens[1:] = words.hashes[1:] != words.hashes[:-1]
-    opens[words.first[:-1][np.diff(words.first) > 0]] = True
-    start = np.flatnonzero(opens)
-    length = np.diff(np.append(start, len(opens)))
-    start, length = start[length >= PASSAGE_WORDS], length[length >= PASSAGE_WORDS]
-    row = np.searchsorted(words.first, start, side="right") - 1
-    return row, words.hashes[start], start - words.first[row], length
+    schema = "key long, text_id long, place long, same long"
+    return documents.select(text_key().alias("text_id"), "text").mapInArrow(seeded, schema)
 
 
 def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
     """(text_id, first_word, end_word, other_id): passages that each text shares with another one, overlaps merged."""
-    with_runs = saved(all_seeds(documents, method))
-    every, runs = with_runs.where("run = 0").drop("run"), with_runs.where("run > 0")
+    every = saved(all_seeds(documents, method))
     keys = every.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"))
     found = saved(every.join(keys.where("lowest < highest").select("key"), "key"))
     alike = found.groupBy("key", "same").agg(
@@ -117,8 +90,6 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
         (place + after + extra).alias("end_word"),
         other,
     )
-    words = runs.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest")).where("lowest < highest")
-    repeated = runs.join(words, "key").select("text_id", place.alias("first_word"), (place + F.col("run")).alias("end_word"), other)
     # One seed for each kind of surroundings; those of a passage found above only serve as partners.
     kinds = alike.select("key", F.col("lowest").alias("text_id"), "place")
     groups = kinds.groupBy("key").agg(F.min("text_id").alias("first_text"), F.max("text_id").alias("last_text"), F.count("*").alias("n"))
@@ -154,10 +125,10 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
                 continue
             one, start, end, two = (np.concatenate(c) for c in zip(*found))
             begin = (place[one] >> 16) - method.left
-            yield _batch(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=text[two])
+            yield batch_of(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=text[two])
 
     met = met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long")
-    return merged(equal.union(repeated).union(met))
+    return merged(equal.union(met))
 
 
 def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place: np.ndarray, method: Method) -> np.ndarray:
@@ -168,52 +139,6 @@ def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place:
     return np.where(there, values[np.clip(at, 0, len(values) - 1)].astype(np.uint32) | np.uint32(1), np.uint32(0))
 
 
-def equal_meetings(group: np.ndarray, text: np.ndarray, values: np.ndarray, method: Method, compared: Callable) -> Iterator[Meeting]:
-    """What rows of one group and of different texts share: row, first value, end, the other row.
-
-    Each row is compared with its neighbours in sorted order and with its
-    group's lowest text.  In groups of more than two rows, they are sorted again
-    by the shortest passages that begin at each place, and equal ones meet, so
-    that none is missed because a neighbour shares more on one side only.
-    """
-    begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    number = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(group))))
-    lowest = np.lexsort((text, number))[begins][number]
-    rows = np.lexsort((text, *values[:, method.left : method.left + 12].T[::-1], number))
-    pairs = [(np.arange(len(group)), lowest), (lowest, np.arange(len(group))), *_neighbours(rows, number[rows], text)]
-    one, two = (np.concatenate(c) for c in zip(*pairs))
-    once = np.unique((one * len(group) + two)[text[one] != text[two]])
-    for at in range(0, len(once) + 1, 50_000):
-        one, two = np.divmod(once[at : at + 50_000], len(group))
-        start, end = compared(values[one], values[two])
-        some = start < end
-        yield one[some], start[some], end[some], two[some]
-    crowded = np.flatnonzero(np.bincount(number)[number] > 2)
-    if len(crowded):
-        inside = values[crowded]
-        for start in range(inside.shape[1] - method.width + 1):
-            end = start + method.width
-            some = np.flatnonzero((inside[:, start] != 0) & (inside[:, end - 1] != 0))
-            flat = some * inside.shape[1] + start
-            key = mix(range_hashes(inside.ravel(), flat, flat + method.width) + number[crowded[some]].astype(np.uint64))
-            order = np.lexsort((text[crowded[some]], key))
-            for one, two in _neighbours(crowded[some][order], key[order], text):
-                yield one, np.full(len(one), start), np.full(len(one), end), two
-
-
-def _neighbours(rows: np.ndarray, key: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row with the nearest row of another text before it, and after it, that have the same key."""
-    n = len(rows)
-    opens = np.ones(n, dtype=bool)
-    opens[1:] = (key[1:] != key[:-1]) | (text[rows[1:]] != text[rows[:-1]])
-    runs = np.flatnonzero(opens)
-    run = np.cumsum(opens) - 1
-    for other in (runs[run] - 1, np.append(runs[1:], n)[run]):
-        inside = np.flatnonzero((other >= 0) & (other < n))
-        inside = inside[key[other[inside]] == key[inside]]
-        yield rows[inside], rows[other[inside]]
-
-
 def merged(spans: DataFrame) -> DataFrame:
     """Overlapping spans of a text as one; other_id is the lowest of their texts."""
     once = spans.groupBy("text_id", "first_word", "end_word").agg(F.min("other_id").alias("other_id"))

@@ -1,54 +1,94 @@
-"""Finding repeated substrings with a sparse suffix array.
+"""Finding repeated substrings with sparse suffixes.
 
 A suffix is kept where its first words have the lowest hash among 26 starts in
 a row, so equal passages keep suffixes at the same words.  Any passage of 50
-words holds one with 25 words to go.  Suffixes that agree in these are sorted;
-each is compared with its neighbours of other texts, and the match is extended
-to the left and to the right, word by word.
+words holds one with 25 words to go.  Around suffixes whose first 25 words
+stand in several texts, every stretch of 50 words is hashed; equal stretches
+meet by that hash, however many texts have the suffix, and those that follow
+each other are merged.
 
 Texts of fewer than 50 words, null and empty ones have no passages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from atlasfold.llm.passages import PASSAGE_WORDS, Method, document_passages, equal_meetings, shared_passages
-from atlasfold.llm.words import Words, minimisers, range_hashes, shingles
+from atlasfold.llm.passages import PASSAGE_WORDS, batch_of, document_passages, merged
+from atlasfold.llm.tables import one_text_each, saved, text_key
+from atlasfold.llm.words import SHINGLE_WORDS, Words, by_bytes, minimisers, range_hashes, shingles, split_words
 
 PREFIX = PASSAGE_WORDS // 2
-#: Words kept on the left of a suffix's start and from it on.  Longer matches are merged from those of several suffixes.
-LEFT, RIGHT = PASSAGE_WORDS - PREFIX, PASSAGE_WORDS
+#: Starts in a row of which one is kept.
+STARTS = PASSAGE_WORDS - PREFIX + 1
 
 
-def suffixes(words: Words) -> tuple[np.ndarray, ...]:
-    """Row, key and first word of the suffixes kept, and how many words around there are; the key hashes ``PREFIX`` words."""
+def suffixes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, key and first word of the suffixes kept; the key hashes ``PREFIX`` words."""
     values, first = shingles(words)
-    counts = np.diff(words.first)
     # Starts with fewer words to go are none.
-    starts = np.maximum(counts - PREFIX + 1, 0)
-    row = np.repeat(np.arange(len(counts)), starts)
+    starts = np.maximum(np.diff(words.first) - PREFIX + 1, 0)
+    row = np.repeat(np.arange(len(starts)), starts)
     edges = np.concatenate([[0], np.cumsum(starts)])
     inside = np.arange(edges[-1]) - edges[row]
-    chosen = minimisers(values[first[row] + inside], edges, PASSAGE_WORDS - PREFIX + 1)
+    # In a run of one word, the keys differ once fewer than PREFIX words of it are left.
+    chosen = minimisers(values[first[row] + inside], edges, STARTS, tail=PREFIX - SHINGLE_WORDS + 1)
     row, word = row[chosen], inside[chosen]
     at = words.first[row] + word
-    return row, range_hashes(words.hashes, at, at + PREFIX), word, np.minimum(word, LEFT), np.minimum(counts[row] - word, RIGHT)
+    return row, range_hashes(words.hashes, at, at + PREFIX), word
+
+
+def stretches(words: Words, row: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word and hash of every stretch of ``PASSAGE_WORDS`` words that holds the beginning of one of the suffixes."""
+    last = words.first[row + 1] - PASSAGE_WORDS
+    at = words.first[row] + suffix
+    # One more and one less where a range of starts begins and ends; the sum is above 0 inside of any.
+    begin, end = np.maximum(at - STARTS + 1, words.first[row]), np.minimum(at, last) + 1
+    some = begin < end
+    n = len(words.hashes) + 1
+    start = np.flatnonzero(np.cumsum(np.bincount(begin[some], minlength=n) - np.bincount(end[some], minlength=n)) > 0)
+    owner = np.searchsorted(words.first, start, side="right") - 1
+    return owner, start - words.first[owner], range_hashes(words.hashes, start, start + PASSAGE_WORDS)
+
+
+def shared_stretches(documents: DataFrame) -> DataFrame:
+    """(text_id, first_word, end_word, other_id): each stretch of 50 words that another text has too.
 
+    other_id is the lowest text that has it; for that text itself, the highest.
+    """
 
-def extended(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The match around each start, or nothing below ``PASSAGE_WORDS``."""
-    same = (one == two) & (one != 0)
-    left = np.cumprod(same[:, :LEFT][:, ::-1], axis=1).sum(axis=1)
-    right = np.cumprod(same[:, LEFT:], axis=1).sum(axis=1)
-    long = left + right >= PASSAGE_WORDS
-    return np.where(long, LEFT - left, 0), np.where(long, LEFT + right, 0)
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, limit=1 << 21):
+            row, key, word = suffixes(split_words(batch.column("text")))
+            yield batch_of(key=key.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], word=word.astype(np.int32))
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, limit=1 << 21):
+            lists = batch.column("suffixes")
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            row, start, value = stretches(split_words(batch.column("text")), row, lists.flatten().to_numpy())
+            yield batch_of(stretch=value.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], start=start.astype(np.int32))
 
-METHOD = Method(lambda words: (words.hashes, words.first), suffixes, lambda *seeds: equal_meetings(*seeds, METHOD, extended), LEFT, RIGHT, PASSAGE_WORDS)
+    bounds = F.min("text_id").alias("lowest"), F.max("text_id").alias("highest")
+    texts = documents.select(text_key().alias("text_id"), "text")
+    every = saved(texts.mapInArrow(kept, "key long, text_id long, word int"))
+    keys = every.groupBy("key").agg(*bounds).where("lowest < highest").select("key")
+    wanted = saved(every.join(keys, "key").groupBy("text_id").agg(F.collect_set("word").alias("suffixes")))
+    placed = wanted.join(one_text_each(documents, wanted), "text_id")
+    found = saved(placed.mapInArrow(hashed, "stretch long, text_id long, start int"))
+    several = found.groupBy("stretch").agg(*bounds).where("lowest < highest")
+    start = F.col("start").cast("long")
+    other = F.when(F.col("text_id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
+    return found.join(several, "stretch").select(
+        "text_id", start.alias("first_word"), (start + PASSAGE_WORDS).alias("end_word"), other.alias("other_id")
+    )
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, first_word, end_word, other_doc_id): passages of 50 words or more that stand in other documents too."""
-    return document_passages(documents, shared_passages(documents, METHOD))
+    return document_passages(documents, merged(shared_stretches(documents)))

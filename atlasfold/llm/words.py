@@ -178,10 +178,11 @@ def cut_groups(table: pa.Table, key: str, column: str = "text", limit: int = 1 <
         yield table.slice(a, b - a)
 
 
-def minimisers(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+def minimisers(values: np.ndarray, first: np.ndarray, width: int, tail: int = 1) -> np.ndarray:
     """The places that hold the lowest value of any ``width`` consecutive ones within a row, all of them among equals.
 
-    Where one value follows itself over and over, only the first and the last of the run count.
+    Where one value follows itself over and over, only the first of the run, its
+    last ``tail`` ones and every ``width``-th count, so that each stretch keeps one.
     """
     if len(values) < width:
         return np.zeros(0, dtype=np.int64)
@@ -191,10 +192,13 @@ def minimisers(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
     # A place is lowest somewhere if the highest of these minima, over the stretches that hold it, is its own value.
     edge = np.zeros(width - 1, dtype=np.uint64)
     found = _sliding(np.maximum, np.concatenate([edge, lowest, edge]), width) == values
-    same = values[1:] == values[:-1]
-    same[first[1:-1][(first[1:-1] > 0) & (first[1:-1] < len(values))] - 1] = False
-    found[1:-1] &= ~(same[:-1] & same[1:])
-    return np.flatnonzero(found)
+    opens = np.concatenate([[True], values[1:] != values[:-1]])
+    opens[first[:-1][first[:-1] < len(values)]] = True
+    begins = np.flatnonzero(opens)
+    places = np.flatnonzero(found)
+    run = np.searchsorted(begins, places, side="right")
+    ends = np.append(begins, len(values))[run]
+    return places[((places - begins[run - 1]) % width == 0) | (ends - places <= tail)]
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

@@ -7,9 +7,9 @@
 4. Of the seeds left, and of one for each such passage, the words around them
    are fetched from the texts.  The seeds of a key meet there and are compared.
 
-A key with very many of these is dealt out to several groups by a hash of the
-text.  The text of lowest id joins each of them, so every text meets another
-one, though not every other one.  Passages are ranges of words, counted from 0.
+A key with very many of these is cut into parts, and every two parts meet in a
+task of their own, so no two seeds of a key miss each other.  Passages are
+ranges of words, counted from 0.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasfold.llm.decontamination import words_of
@@ -29,7 +29,7 @@ from atlasfold.llm.words import Words, by_bytes, mix, range_hashes, split_words,
 PASSAGE_WORDS = 50
 #: Seeds of a key that meet in one task, about 20 MB.
 GROUP_SEEDS = 50_000
-#: Row, first value, end, the other row.
+#: Row, first value, end, the other text.
 Meeting = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -41,8 +41,8 @@ class Method:
     values: Callable[[Words], tuple[np.ndarray, np.ndarray]]
     #: Row, key and place of each seed, and how many values before the place and from it on belong to its surroundings.
     seeds: Callable[[Words], tuple[np.ndarray, ...]]
-    #: From the group, text and surroundings of seeds: what seeds of one group share.
-    meetings: Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[Meeting]]
+    #: From the group, lowest and highest text, and surroundings of seeds: what seeds of one group share.
+    meetings: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[Meeting]]
     #: The most values before a place and from it on, below 256.
     left: int
     right: int
@@ -90,47 +90,53 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
         (place + after + extra).alias("end_word"),
         other,
     )
-    # One seed for each kind of surroundings; those of a passage found above only serve as partners.
-    kinds = alike.select("key", F.col("lowest").alias("text_id"), "place")
-    groups = kinds.groupBy("key").agg(F.min("text_id").alias("first_text"), F.max("text_id").alias("last_text"), F.count("*").alias("n"))
-    groups = groups.where("n > 1").select("key", "first_text", F.ceil(F.col("n") / GROUP_SEEDS).cast("int").alias("groups"))
-    seed = F.struct("key", "place", "groups", (F.col("first_text") == F.col("text_id")).alias("everywhere"))
+    # One seed for each kind of surroundings, with the lowest and the highest text that have it.
+    kinds = alike.select("key", F.col("lowest").alias("text_id"), "highest", "place")
+    groups = kinds.groupBy("key").agg(F.min("text_id").alias("first_text"), F.max("highest").alias("last_text"), F.count("*").alias("n"))
+    parts = F.when(F.col("n") > GROUP_SEEDS, F.ceil(2 * F.col("n") / GROUP_SEEDS)).otherwise(1).cast("int").alias("parts")
+    groups = groups.where("n > 1 and first_text < last_text").select("key", parts)
+    seed = F.struct("key", "place", "parts", "highest")
     wanted = saved(kinds.join(groups, "key").groupBy("text_id").agg(F.collect_set(seed).alias("seeds")))
 
     def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, limit=1 << 21):
             lists = batch.column("seeds")
             row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            own = dict(zip(("key", "place", "groups", "everywhere"), lists.flatten().flatten()))
+            own = dict(zip(("key", "place", "parts", "highest"), lists.flatten().flatten()))
             values = surroundings(*method.values(split_words(batch.column("text"))), row, own["place"].to_numpy(), method)
             edges = pa.py_buffer((np.arange(len(values) + 1) * values.shape[1] * 4).astype(np.int32))
             around = pa.Array.from_buffers(pa.binary(), len(values), [None, edges, pa.py_buffer(values)])
-            columns = [own["key"], own["groups"], own["everywhere"], pa.array(batch.column("text_id").to_numpy()[row]), own["place"], around]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "groups", "everywhere", "text_id", "place", "around"])
+            columns = [own["key"], own["parts"], own["highest"], pa.array(batch.column("text_id").to_numpy()[row]), own["place"], around]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "parts", "highest", "text_id", "place", "around"])
 
-    schema = "key long, groups int, everywhere boolean, text_id long, place long, around binary"
+    schema = "key long, parts int, highest long, text_id long, place long, around binary"
     placed = wanted.join(one_text_each(documents, wanted), "text_id").mapInArrow(surrounded, schema)
-    part = F.pmod(F.xxhash64("text_id"), F.col("groups")).cast("int")
-    part = F.explode(F.when(F.col("everywhere"), F.sequence(F.lit(0), F.col("groups") - 1)).otherwise(F.array(part)))
-    met = placed.withColumn("part", part).withColumn("group", F.xxhash64("key", "part"))
-    met = met.select("group", "text_id", "place", "around").repartition("group").sortWithinPartitions("group")
+    met = placed.withColumn("group", F.explode(part_pairs("key", "parts", F.xxhash64("text_id", "place"))))
+    met = met.select("group", "text_id", "highest", "place", "around").repartition("group").sortWithinPartitions("group")
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "group"):
-            group, text, place = (table.column(c).to_numpy() for c in ("group", "text_id", "place"))
+        for table in whole_groups(batches, "group", enough=1 << 22):
+            group, text, highest, place = (table.column(c).to_numpy() for c in ("group", "text_id", "highest", "place"))
             around = b"".join(table.column("around").to_pylist())
             values = np.frombuffer(around, dtype=np.uint32).reshape(len(text), -1)
-            found = list(method.meetings(group, text, values))
+            found = list(method.meetings(group, text, highest, values))
             if not found:
                 continue
-            one, start, end, two = (np.concatenate(c) for c in zip(*found))
+            one, start, end, other_id = (np.concatenate(c) for c in zip(*found))
             begin = (place[one] >> 16) - method.left
-            yield batch_of(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=text[two])
+            yield batch_of(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=other_id)
 
     met = met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long")
     return merged(equal.union(met))
 
 
+def part_pairs(key: str, parts: str, number: Column) -> Column:
+    """The groups that a row of ``key`` joins, so that it meets the rows of all ``parts``; ``number`` tells its own part."""
+    own = F.pmod(number, F.col(parts)).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col(parts) - 1), lambda part: (part != own) | (F.col(parts) == 1))
+    return F.transform(others, lambda part: F.xxhash64(key, F.least(part, own), F.greatest(part, own)))
+
+
 def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place: np.ndarray, method: Method) -> np.ndarray:
     """A matrix of the 32-bit values around each place; 0 where the surroundings have ended."""
     offset = np.arange(-method.left, method.right)

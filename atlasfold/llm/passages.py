@@ -72,7 +72,7 @@ def all_seeds(documents: DataFrame, method: Method) -> DataFrame:
 
 
 def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
-    """(text_id, first_word, end_word, other_id): passages that each text shares with another one, overlaps merged."""
+    """(text_id, first_word, end_word, other_id): passages that each text shares with another one, overlaps with the same one merged."""
     every = saved(all_seeds(documents, method))
     keys = every.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"))
     found = saved(every.join(keys.where("lowest < highest").select("key"), "key"))
@@ -146,29 +146,34 @@ def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place:
 
 
 def merged(spans: DataFrame) -> DataFrame:
-    """Overlapping spans of a text as one; other_id is the lowest of their texts."""
-    once = spans.groupBy("text_id", "first_word", "end_word").agg(F.min("other_id").alias("other_id"))
-    order = Window.partitionBy("text_id").orderBy("first_word", "end_word")
+    """Overlapping or touching spans that a text shares with the same other text, as one."""
+    once = spans.select("text_id", "other_id", "first_word", "end_word").distinct()
+    order = Window.partitionBy("text_id", "other_id").orderBy("first_word", "end_word")
     reach = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = once.withColumn("opens", (F.coalesce(reach, F.lit(-1)) < F.col("first_word")).cast("int"))
     counted = opens.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    together = counted.groupBy("text_id", "passage")
-    columns = F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min("other_id").alias("other_id")
-    return together.agg(*columns).drop("passage")
+    together = counted.groupBy("text_id", "other_id", "passage")
+    return together.agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")).drop("passage")
 
 
 def document_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """(doc_id, first_word, end_word, other_doc_id) per document and passage.
+    """(doc_id, first_word, end_word, other_doc_id) per document, passage and other text.
 
-    A text that several documents have is a passage as a whole, if it is long
-    enough.  other_doc_id is the lowest id among the documents of the other text.
+    other_doc_id is the lowest id among the documents of the other text.  A text
+    that several documents have is, if it is long enough, a passage of its own
+    as a whole, beside those it shares with other texts.  It is shared with the
+    lowest of these documents; for that one, with the highest.
     """
     passages = saved(passages)
     narrow = documents.select("doc_id", text_key().alias("text_id"), F.octet_length("text").alias("bytes"))
-    texts = saved(narrow.groupBy("text_id").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"), F.max("bytes").alias("bytes")))
+    ids = F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")
+    texts = saved(narrow.groupBy("text_id").agg(*ids, F.count("*").alias("n"), F.max("bytes").alias("bytes")))
     copied = texts.where((F.col("n") > 1) & (F.col("bytes") >= 2 * PASSAGE_WORDS - 1))
     sizes = one_text_each(documents, copied).select("text_id", F.size(words_of(F.col("text"))).cast("long").alias("end_word"))
-    whole = sizes.where(F.col("end_word") >= PASSAGE_WORDS).select("text_id", F.lit(0).cast("long").alias("first_word"), "end_word", F.col("text_id").alias("other_id"))
+    whole = sizes.where(F.col("end_word") >= PASSAGE_WORDS).join(texts, "text_id")
+    whole = whole.select("text_id", F.lit(0).cast("long").alias("first_word"), "end_word", F.col("lowest").alias("other_doc_id"), "highest")
     names = texts.select(F.col("text_id").alias("other_id"), F.col("lowest").alias("other_doc_id"))
-    found = saved(merged(passages.unionByName(whole)).join(names, "other_id").drop("other_id"))
-    return narrow.select("doc_id", "text_id").join(found, "text_id").drop("text_id")
+    found = passages.join(names, "other_id").drop("other_id").withColumn("highest", F.col("other_doc_id"))
+    other = F.when(F.col("doc_id") == F.col("other_doc_id"), F.col("highest")).otherwise(F.col("other_doc_id")).alias("other_doc_id")
+    found = saved(found.unionByName(whole))
+    return narrow.select("doc_id", "text_id").join(found, "text_id").select("doc_id", "first_word", "end_word", other)

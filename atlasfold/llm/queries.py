@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasfold.llm import (
+    alignment,
     chosen_path,
     compact_windows,
     decontamination,
@@ -17,6 +19,7 @@ from atlasfold.llm import (
     sharding,
     sparse_suffixes,
     token_counts,
+    token_files,
     warc,
 )
 from atlasfold.llm.tables import saved
@@ -87,3 +90,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings found for each one whose id is divisible by 100."""
     found = neighbours.nearest(_table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def stored_token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum in the binary files of all documents' token ids, read back from them."""
+    files = f"{checkpoint_dir(spark).rstrip('/')}/ids-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, folder, "documents"), files, vocabulary or _vocabulary("byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies cover each document, and how usual its links between their ids are."""
+    return alignment.token_alignment(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))

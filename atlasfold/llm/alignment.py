@@ -69,10 +69,12 @@ class Aligner:
         self._words = Remembered(self._aligned)
 
     def _aligned(self, word: str) -> tuple[int, int, str, list[int]] | None:
-        """Numbers of A and B tokens, the groups as text, and a pair for each link, of a text that begins with a space."""
+        """Numbers of A and B tokens, the groups as text, and a pair for each link, of a text that begins with a space or line feed."""
         a = self._a.encode(word, add_special_tokens=False).ids
         # The library puts a space before what it is given, but finds no token in an empty text.
         b = self._b.encode(word[1:]) or [self._space]
+        if word[0] == "\n":
+            b = self._b.encode(word)[1:]
         parts_a, parts_b = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
         if not b"".join(parts_a) == b"".join(parts_b) == word.encode():
             return None

@@ -42,6 +42,8 @@ FILE_BYTES = 32 << 20
 #: The dictionary is trained on the openings of so many documents, of so many characters each; its size in bytes.
 SAMPLED_DOCUMENTS, SAMPLED_CHARACTERS, DICTIONARY_BYTES = 1000, 4096, 32 << 10
 
+MARKS = ".,;:!?"
+
 
 class TextEncoder:
     """Ids of whole texts as the tokenizers library gives them, without added special tokens."""
@@ -54,7 +56,14 @@ class TextEncoder:
         self._special = [token["content"] for token in spec["added_tokens"]]
         self._by_word = (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel" and not spec["normalizer"] and not spec["pre_tokenizer"]["add_prefix_space"]
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._words = Remembered(self._whole)
+        self._words = Remembered(self._word)
+
+    def _word(self, word: str) -> bytes:
+        # A mark after a letter begins a token, so words that differ in their last marks share their ids.
+        stem = word.rstrip(MARKS)
+        if stem != word and stem[-1:].isalpha():
+            return self._words[stem] + self._words[word[len(stem) :]]
+        return self._whole(word)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.id_type).tobytes()
@@ -81,10 +90,11 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 
 def sampled_ids(documents: DataFrame, encoder: TextEncoder) -> list[bytes]:
-    """Serialized ids of the openings of the ``SAMPLED_DOCUMENTS`` documents whose ids hash lowest."""
-    openings = documents.select(F.xxhash64("doc_id").alias("order"), F.substring("text", 1, SAMPLED_CHARACTERS).alias("opening"))
-    chosen = openings.where(F.length("opening") > 0).orderBy("order", "opening").limit(SAMPLED_DOCUMENTS)
-    return [encoder.encode(row["opening"]) for row in chosen.collect()]
+    """Serialized ids of the openings of about ``SAMPLED_DOCUMENTS`` documents, chosen by a hash of doc_id."""
+    one_in = documents.count() // SAMPLED_DOCUMENTS + 1
+    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(F.substring("text", 1, SAMPLED_CHARACTERS).alias("opening"))
+    # The limit only matters where very many rows share a doc_id.
+    return [encoder.encode(row["opening"] or "") for row in chosen.limit(4 * SAMPLED_DOCUMENTS).collect()]
 
 
 def pack(number: int, rows: list[tuple[int | None, int, bytes]], dictionary_hash: str, id_bytes: int) -> bytes:
@@ -137,7 +147,7 @@ def compressed_documents(documents: DataFrame, definition: str, dictionary: byte
 
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        writer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        writer = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         end = np.array([end_id], dtype=encoder.id_type).tobytes()
         for batch in by_bytes(batches, limit=1 << 22):
             counts, frames = [], []

@@ -24,9 +24,10 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -68,34 +69,34 @@ class Aligner:
         self._space = self._b.piece_to_id("▁")
         self._words = Remembered(self._aligned)
 
-    def _aligned(self, word: str) -> tuple[int, int, str, list[int]] | None:
-        """Numbers of A and B tokens, the groups as text, and a pair for each link, of a text that begins with a space or line feed."""
+    def _aligned(self, word: str) -> tuple[int, int, str, bytes] | None:
+        """Numbers of A and B tokens, the groups as text, and the pair of each link as 64-bit integers, of a text that begins with a space or line feed."""
         a = self._a.encode(word, add_special_tokens=False).ids
         # The library puts a space before what it is given, but finds no token in an empty text.
-        b = self._b.encode(word[1:]) or [self._space]
-        if word[0] == "\n":
-            b = self._b.encode(word)[1:]
-        parts_a, parts_b = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
+        b = self._b.encode(word)[1:] if word[0] == "\n" else self._b.encode(word[1:]) or [self._space]
+        parts_a, parts_b = list(map(self._a_bytes.__getitem__, a)), list(map(self._b_bytes.__getitem__, b))
         if not b"".join(parts_a) == b"".join(parts_b) == word.encode():
             return None
-        ends_b = {end: j for j, end in enumerate(accumulate(map(len, parts_b)))}
-        pairs, groups, at_a, at_b = [], [], 0, 0
-        for i, end in enumerate(accumulate(map(len, parts_a))):
-            j = ends_b.get(end)
-            if j is not None:
-                pairs.append(b[j] * _SIDE + a[i])
-                groups.append(",".join(map(str, a[at_a : i + 1])) + "|" + ",".join(map(str, b[at_b : j + 1])))
-                at_a, at_b = i + 1, j + 1
-        return len(a), len(b), ";".join(groups), pairs
-
-    def align(self, text: str) -> tuple[int, int, str, list[int]]:
+        ends_b = dict(zip(accumulate(map(len, parts_b)), range(1, len(b) + 1)))
+        texts_a, texts_b = list(map(str, a)), list(map(str, b))
+        pairs, groups, at_a, at_b, i = [], [], 0, 0, 0
+        for end in accumulate(map(len, parts_a)):
+            i += 1
+            if end in ends_b:
+                j = ends_b[end]
+                pairs.append(b[j - 1] * _SIDE + a[i - 1])
+                groups.append(f"{','.join(texts_a[at_a:i])}|{','.join(texts_b[at_b:j])}")
+                at_a, at_b = i, j
+        return len(a), len(b), ";".join(groups), array("q", pairs).tobytes()
+
+    def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """As for a word, over a whole text; no tokens where bytes are lost."""
         if text:
             words = [self._words[word] for word in spaced_words(" " + text)]
             if all(words):
                 n_a, n_b, groups, pairs = zip(*words)
-                return sum(n_a), sum(n_b), ";".join(groups), list(chain.from_iterable(pairs))
-        return 0, 0, "", []
+                return sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(pairs), dtype=np.int64)
+        return 0, 0, "", np.zeros(0, dtype=np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -181,7 +182,7 @@ def aligned_documents(documents: DataFrame, a_path: str, b_path: str, run_bytes:
                 n_a, n_b, groups, links = aligner.align(text.as_py() or "")
                 digest = hashlib.sha256(groups.encode()).hexdigest() if n_a else ""
                 out.append((row, doc_id, n_a, n_b, len(links), len(links), digest))
-                pairs.append(np.array(links, dtype=np.int64))
+                pairs.append(links)
                 rows.append(np.full(len(links), row, dtype=np.int64))
                 row += 1
             yield filled(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], names[:7]))

@@ -104,8 +104,9 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 def remove_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
-    hits = saved(benchmark_hits(documents, benchmark).select(F.col("text_id").alias("_hit")))
-    return documents.join(hits, text_key() == F.col("_hit"), "left_anti")
+    hits = saved(benchmark_hits(documents, benchmark).select("text_id"))
+    rows = documents.select(F.struct("*").alias("row"), text_key().alias("text_id"))
+    return rows.join(hits, "text_id", "left_anti").select("row.*")
 
 
 def remove_spans(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atlasfold.llm.tables import saved, sized_for_join
 from atlasfold.llm.words import by_bytes, mix, shingles, split_words, text_bytes
 
 STATISTICS = (
@@ -182,13 +183,12 @@ def learned_rows(labels: DataFrame, held_out: Column) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns, under a model fitted to all labels."""
-    model = fit(with_statistics(documents), learned_rows(labels, F.lit(False)))
+    learned = saved(learned_rows(labels, F.lit(False)))
+    labelled = documents.select("doc_id", "text").join(sized_for_join(learned.select("doc_id")), "doc_id", "left_semi")
+    model = fit(with_statistics(labelled), learned)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
-            parts = [model.score(statistics(part.column("text"))) for part in by_bytes([batch], limit=1 << 21)]
-            yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in by_bytes(batches, limit=1 << 21):
+            yield part.filter(pa.array(model.score(statistics(part.column("text"))) >= threshold))
 
-    return documents.where(score("text") >= threshold)
+    return documents.mapInArrow(good, documents.schema)

@@ -133,6 +133,19 @@ def schema_catalog(
     )
 
 
+def schema_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """component, column_name, change: columns that the current tables have gained or lost.
+
+    Both frames hold (component, column_name).  Tables that are not published
+    now stay as they were, so they have no changes.
+    """
+    current, previous = current.distinct(), previous.distinct()
+    added = current.join(previous, ["component", "column_name"], "left_anti").withColumn("change", F.lit("added"))
+    kept = previous.join(current.select("component").distinct(), "component", "left_semi")
+    removed = kept.join(current, ["component", "column_name"], "left_anti").withColumn("change", F.lit("removed"))
+    return added.unionByName(removed).select("component", "column_name", "change")
+
+
 def column_name_collisions(catalog: DataFrame) -> DataFrame:
     """Per component, sanitized lower-cased names shared by distinct names."""
     return (

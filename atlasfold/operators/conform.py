@@ -103,6 +103,14 @@ def conformed_rows(parsed: ParsedManifests, per_manifest: DataFrame, config: Con
     )
 
 
+def with_cells(rows: DataFrame, lists: DataFrame, attributes: list[str], config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Conformed rows with the cells of some attributes as columns of those names, null where a component lacks one."""
+    places = lists.select("component", *(F.array_position("attrs", a).cast("int").alias(f"{a} at") for a in attributes))
+    placed = rows.join(bounded_broadcast(places, config.broadcast_row_limit), "component")
+    cells = [F.when(F.col(f"`{a} at`") > 0, F.get("values", F.col(f"`{a} at`") - 1)).alias(a) for a in attributes]
+    return placed.select(*(f"`{c}`" for c in rows.columns), *cells)
+
+
 def conformed_cells(rows: DataFrame, resolved_ordered: DataFrame, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Long form: one row per data row and attribute of its component."""
     # Attribute names per component: at most components times model items.

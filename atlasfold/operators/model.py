@@ -9,7 +9,7 @@ dictionary, so its derived tables are broadcast after a size check.
 
 Each resolved attribute carries an ordering key that reproduces first
 appearance: identifiers, then template items in list order, then the one-hop
-items in (attribute, valid value, item) order, then extras.
+items in the order of their valid values' rows in the model, then extras.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ class ModelIndex:
         self.depends = broadcast_if(
             items.where(F.col("list") == "DependsOn")
             .join(firsts, "model_pos")
-            .select("label", F.col("pos").alias("dpos"), F.col("item").alias("dep")),
+            .select("label", F.col("model_pos").alias("entry_pos"), F.col("pos").alias("dpos"), F.col("item").alias("dep")),
             small,
         )
         self.values = broadcast_if(
@@ -156,7 +156,7 @@ def conditional_attributes(base: DataFrame, index: ModelIndex) -> DataFrame:
     return hop.select(
         "component",
         F.col("dep").alias("attribute"),
-        _order(1, F.col("ord.i"), F.col("vpos"), F.col("dpos")).alias("ord"),
+        _order(1, F.col("entry_pos"), F.col("dpos")).alias("ord"),
     )
 
 

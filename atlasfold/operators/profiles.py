@@ -54,6 +54,23 @@ def center_manifest_summary(
     )
 
 
+def participant_profiles(rows: DataFrame, participant: str, lists: dict[str, str]) -> DataFrame:
+    """For each participant, the sorted distinct values of every column of ``lists``, each under its new name.
+
+    Values are made distinct before they are gathered, so a participant whom
+    very many rows name costs no more than what these rows say.
+    """
+    said = F.array(*(F.struct(F.lit(name).alias("list"), F.col(f"`{column}`").alias("value")) for column, name in lists.items()))
+    values = (
+        rows.select(F.col(f"`{participant}`").alias("participant_id"), F.explode(said).alias("said"))
+        .where("participant_id is not null and said.value is not null")
+        .select("participant_id", "said.*")
+        .distinct()
+    )
+    gathered = [F.sort_array(F.collect_list(F.when(F.col("list") == name, F.col("value")))).alias(name) for name in lists.values()]
+    return values.groupBy("participant_id").agg(*gathered)
+
+
 def attribute_fill_rates(rows: DataFrame, ordered: DataFrame) -> DataFrame:
     """n_rows, n_filled and their ratio per (component, attribute)."""
     per_pos = (

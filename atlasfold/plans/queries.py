@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.operators import catalog as cat
-from atlasfold.operators import discovery, model, parsing, profiles
-from atlasfold.operators import validation
-from atlasfold.operators.util import checkpoint_dir
-from atlasfold.plans import incremental, publish, refresh
+from atlasfold.operators import discovery, model, parsing, profiles, provenance, rules, validation
+from atlasfold.operators.util import bounded_broadcast, checkpoint_dir
+from atlasfold.plans import incremental, publish, refresh, warehouse
 from atlasfold.plans.stages import Inputs, Stages
 from atlasfold.sources import tables as src
 
@@ -278,6 +277,44 @@ def release_membership_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.release_membership_conflicts(src.scan_released_entities(spark, tables))
 
 
+def participant_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """What all accepted manifests together say about each participant, contradictions included."""
+    lists = {
+        "component": "components",
+        "center": "centers",
+        "Gender": "genders",
+        "Ethnicity": "ethnicities",
+        "Vital Status": "vital_statuses",
+        "Primary Diagnosis": "primary_diagnoses",
+        "Treatment Type": "treatment_types",
+        "Biospecimen ID": "biospecimen_ids",
+    }
+    attributes = [name for name in lists if name not in ("component", "center")]
+    rows = _stages(spark, tables).rows_with(["Participant ID", *attributes])
+    return profiles.participant_profiles(rows, "Participant ID", lists)
+
+
+def file_biospecimen_provenance(spark: SparkSession, tables: str) -> DataFrame:
+    """The biospecimens each annotated file derives from, itself or through its parent files."""
+    biospecimens, parent = ["Biospecimen ID", "Parent Biospecimen ID"], "Parent Data File ID"
+    rows = _stages(spark, tables).rows_with([*biospecimens, parent]).where("is_assay")
+    return provenance.file_biospecimens(rows, biospecimens, parent)
+
+
+def metadata_rule_violations(spark: SparkSession, tables: str) -> DataFrame:
+    """Cells that break a rule of the data model, for curators to return to the centers."""
+    s = _stages(spark, tables)
+    by_component = rules.component_rules(s.ordered_attributes, rules.attribute_rules(s.inputs.data_model))
+    return rules.rule_violations(s.conformed, bounded_broadcast(by_component, s.config.broadcast_row_limit))
+
+
+def published_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Columns that published tables gain or lose by the last edits of the data model."""
+    now = _stages(spark, tables)
+    before = now.under_model(src.scan_data_model(spark, tables, name="data_model_previous"))
+    return cat.schema_changes(now.published_columns, before.published_columns)
+
+
 def duplicate_rows_removed(spark: SparkSession, tables: str) -> DataFrame:
     s = _stages(spark, tables)
     before = s.published_rows.groupBy("component").agg(F.count(F.lit(1)).alias("n_before"))
@@ -331,6 +368,14 @@ def publish_component_table(
     return publish.read_table(spark, publish.table_path(root, component))
 
 
+def publish_catalog_tables(
+    spark: SparkSession, tables: str, database: str = "combined_metadata", folder: str | None = None
+) -> DataFrame:
+    """Publish all combined tables by name in a catalog database; returns what it then holds."""
+    stages = Stages.from_folder(spark, tables, check_keys=True)
+    return warehouse.publish_catalog_tables(stages, database, folder or f"{default_publish_root(spark)}/_catalog")
+
+
 def refresh_combined_tables(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
     """Full refresh of all component tables; returns one summary row per table.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
+from atlasfold.functions.text import sanitize_name
 from atlasfold.operators import catalog as cat
 from atlasfold.operators import conform, discovery, enrich, model, parsing, validation
 from atlasfold.operators.util import materialize
@@ -128,6 +129,12 @@ class Stages:
     def spark(self) -> SparkSession:
         return self.inputs.spark
 
+    def under_model(self, data_model: DataFrame) -> "Stages":
+        """The same run under another version of the data model; what has been chosen and parsed is shared."""
+        other = Stages(self.inputs.replace(data_model=data_model), self.config, self.only_manifests)
+        other.chosen, other.parsed, other.components = self.chosen, self.parsed, self.components
+        return other
+
     # -- discovery -----------------------------------------------------------
     @cached_property
     def active_files(self) -> DataFrame:
@@ -263,6 +270,16 @@ class Stages:
     def conformed_cells(self) -> DataFrame:
         return conform.conformed_cells(self.conformed, self.ordered_attributes, self.config)
 
+    def rows_with(self, attributes: list[str]) -> DataFrame:
+        """The conformed rows with the cells of these attributes as columns."""
+        return conform.with_cells(self.conformed, self.attribute_lists, attributes, self.config)
+
+    @cached_property
+    def published_columns(self) -> DataFrame:
+        """component, column_name of every published table."""
+        columns = cat.catalog_columns(self.layouts, self.config)
+        return columns.select("component", sanitize_name(F.col("name")).alias("column_name"))
+
     # -- enrichment ----------------------------------------------------------
     @cached_property
     def assay_rows(self) -> DataFrame:

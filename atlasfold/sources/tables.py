@@ -194,15 +194,17 @@ def scan_column_notes(spark: SparkSession, tables: TableFolder | str) -> DataFra
     )
 
 
-def scan_data_model(spark: SparkSession, tables: TableFolder | str, check_keys: bool = True) -> DataFrame:
+def scan_data_model(spark: SparkSession, tables: TableFolder | str, check_keys: bool = True, name: str = "data_model") -> DataFrame:
     """The attribute dictionary, without rows whose Attribute is null.
 
+    ``name`` may give the table of another version of the dictionary.
+
     ``model_pos`` fixes which of several equal labels counts first, so it is
     checked to be non-null and unique over all rows (a small table, so the
     check is cheap).
     """
     folder = _folder(tables)
-    df = conform_to_schema(folder.load(spark, "data_model"), DATA_MODEL_SCHEMA, "data_model")
+    df = conform_to_schema(folder.load(spark, name), DATA_MODEL_SCHEMA, name)
     if check_keys:
-        require_unique_key(df, "model_pos", "data_model")
+        require_unique_key(df, "model_pos", name)
     return df.where(F.col("Attribute").isNotNull())

@@ -70,7 +70,7 @@ def parse_manifest(records: list[str]):
 
 
 class Brute:
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, model: str = "data_model"):
         self.folder = folder
         read = lambda t: pd.read_parquet(f"{folder}/{t}.parquet")
         self.fv = read("file_view")
@@ -78,7 +78,7 @@ class Brute:
         self.released = read("released_entities")
         self.projects = read("projects")
         self.centers = read("centers")
-        self.model = read("data_model")
+        self.model = read(model)
         self.notes = read("column_notes")
 
     # -- discovery --------------------------------------------------------
@@ -150,6 +150,7 @@ class Brute:
         tmpl = self.first_entry.get(component.lower())
         attrs += [i for _, i in items(tmpl["DependsOn"])]
         base = list(attrs)
+        hops = set()
         for a in base:
             if a in ("Data Type", "Assay Type"):
                 continue
@@ -159,7 +160,8 @@ class Brute:
             for _, v in items(e["Valid_Values"]):
                 ve = self.first_entry.get(label(v))
                 if ve:
-                    attrs += [i for _, i in items(ve["DependsOn"])]
+                    hops |= {(ve["model_pos"], *item) for item in items(ve["DependsOn"])}
+        attrs += [item for _, _, item in sorted(hops)]
         attrs += EXTRAS.get(component, [])
         seen, out = set(), []
         for a in attrs:
@@ -231,17 +233,25 @@ class Brute:
             out[_n(rec["entityId"])].append((_n(rec["Data_Release"]), _n(rec["CDS_Release"])))
         return out
 
-    def table(self, component):
-        """The published rows of one component: (column names, Counter of rows)."""
+    def published(self, component):
+        """The attributes whose cells are published, and the names of all columns before they are sanitized."""
         attrs = self.attributes(component)
-        accessory = component == "AccessoryManifest"
-        assay = self.is_assay(component)
+        accessory, assay = component == "AccessoryManifest", self.is_assay(component)
         pub = [a for a in attrs if a != "Uuid" and not (accessory and not assay and a == "entityId")]
         names = pub + ["Center", "Manifest_Id", "Manifest_Version"]
         if assay:
             names += ["File_Size", "md5", "Cloud_Storage_Path", "Data_Release", "CDS_Release"]
         elif accessory:
             names += ["entityId", "Data_Release"]
+        return pub, names
+
+    def table_columns(self, component):
+        return [re.sub("[^0-9a-zA-Z]+", "_", n) for n in self.published(component)[1]]
+
+    def table(self, component):
+        """The published rows of one component: (column names, Counter of rows)."""
+        pub, _ = self.published(component)
+        accessory, assay = component == "AccessoryManifest", self.is_assay(component)
         rows = set()
         for mid, m in self.accepted.items():
             if m["component"] != component:
@@ -265,7 +275,7 @@ class Brute:
                         rows.add(base + (None, None))
                 else:
                     rows.add(base)
-        return [re.sub("[^0-9a-zA-Z]+", "_", n) for n in names], Counter(rows)
+        return self.table_columns(component), Counter(rows)
 
     def description(self, name):
         m = self.model[self.model["Attribute"] == name].sort_values("model_pos")

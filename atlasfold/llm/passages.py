@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasfold.llm.decontamination import words_of
-from atlasfold.llm.tables import one_text_each, saved, text_key
+from atlasfold.llm.tables import distinct_texts, one_text_each, saved, text_key
 from atlasfold.llm.words import Words, by_bytes, mix, range_hashes, split_words, whole_groups
 
 PASSAGE_WORDS = 50
@@ -68,7 +68,7 @@ def all_seeds(documents: DataFrame, method: Method) -> DataFrame:
             yield batch_of(key=key.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], place=packed, same=same.view(np.int64))
 
     schema = "key long, text_id long, place long, same long"
-    return documents.select(text_key().alias("text_id"), "text").mapInArrow(seeded, schema)
+    return distinct_texts(documents).mapInArrow(seeded, schema)
 
 
 def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
@@ -77,7 +77,7 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
     keys = every.groupBy("key").agg(F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"))
     found = saved(every.join(keys.where("lowest < highest").select("key"), "key"))
     alike = found.groupBy("key", "same").agg(
-        F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"), F.min_by("place", "text_id").alias("place")
+        F.min("text_id").alias("lowest"), F.max("text_id").alias("highest"), F.min_by("place", "text_id").alias("place"), F.count("*").alias("n")
     )
     alike = saved(alike)
     place, before, after = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
@@ -124,10 +124,15 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
                 continue
             one, start, end, other_id = (np.concatenate(c) for c in zip(*found))
             begin = (place[one] >> 16) - method.left
-            yield batch_of(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=other_id)
-
-    met = met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long")
-    return merged(equal.union(met))
+            yield batch_of(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=other_id, place=place[one])
+
+    met = saved(met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long, place long"))
+    # What a text shares at one place, it shares wherever it has the same around.
+    within = alike.where("lowest = highest and n > 1").select("key", "same", F.col("place").alias("met_at"))
+    shift = (place - F.shiftright("met_at", 16)).alias("shift")
+    again = found.join(within, ["key", "same"]).where("place != met_at").select("text_id", F.col("met_at").alias("place"), shift).distinct()
+    moved = met.join(again, ["text_id", "place"]).select("text_id", F.col("first_word") + F.col("shift"), F.col("end_word") + F.col("shift"), "other_id")
+    return merged(equal.union(met.drop("place")).union(moved))
 
 
 def part_pairs(key: str, parts: str, number: Column) -> Column:

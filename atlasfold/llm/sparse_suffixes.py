@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasfold.llm.passages import PASSAGE_WORDS, batch_of, document_passages, merged
-from atlasfold.llm.tables import one_text_each, saved, text_key
+from atlasfold.llm.tables import distinct_texts, one_text_each, saved
 from atlasfold.llm.words import SHINGLE_WORDS, Words, by_bytes, minimisers, range_hashes, shingles, split_words
 
 PREFIX = PASSAGE_WORDS // 2
@@ -75,8 +75,7 @@ def shared_stretches(documents: DataFrame) -> DataFrame:
             yield batch_of(stretch=value.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], start=start.astype(np.int32))
 
     bounds = F.min("text_id").alias("lowest"), F.max("text_id").alias("highest")
-    texts = documents.select(text_key().alias("text_id"), "text")
-    every = saved(texts.mapInArrow(kept, "key long, text_id long, word int"))
+    every = saved(distinct_texts(documents).mapInArrow(kept, "key long, text_id long, word int"))
     keys = every.groupBy("key").agg(*bounds).where("lowest < highest").select("key")
     wanted = saved(every.join(keys, "key").groupBy("text_id").agg(F.collect_set("word").alias("suffixes")))
     placed = wanted.join(one_text_each(documents, wanted), "text_id")

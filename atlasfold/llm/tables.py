@@ -34,6 +34,13 @@ def sized_for_join(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() * 8 * len(keys.columns) <= BROADCAST_BYTES else keys
 
 
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """(text_id, text) once for each distinct text; only texts that have copies are grouped."""
+    keyed = documents.select(text_key().alias("text_id"), "text")
+    copied = saved(keyed.groupBy("text_id").agg(F.count("*").alias("n")).where("n > 1").select("text_id"))
+    return keyed.join(sized_for_join(copied), "text_id", "left_anti").unionByName(one_text_each(documents, copied))
+
+
 def one_text_each(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """(text_id, text) once for each text_id of ``ids``; copies are dropped before the shuffle where they can be."""
     keyed = documents.select(text_key().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))

@@ -364,7 +364,7 @@ def publish_component_table(
     """Write one component's table (replacing it) and return it as read back."""
     root = target_root or default_publish_root(spark)
     stages = Stages.from_folder(spark, tables, check_keys=True)
-    refresh.publish_components(stages, root, components=[component])
+    refresh.publish_components(stages.for_component(component), root, components=[component])
     return publish.read_table(spark, publish.table_path(root, component))
 
 

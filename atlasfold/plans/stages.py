@@ -12,7 +12,7 @@ them.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +120,7 @@ class Stages:
         self.only_manifests = only_manifests
         self.accepted_override = accepted_override
         self.carried_rows = carried_rows
+        self.only_component: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, tables: str, config: ConsolidationConfig = DEFAULT_CONFIG, check_keys: bool = False) -> "Stages":
@@ -135,6 +136,13 @@ class Stages:
         other.chosen, other.parsed, other.components = self.chosen, self.parsed, self.components
         return other
 
+    def for_component(self, component: str) -> "Stages":
+        """The same run for one component alone: other manifests are parsed and reviewed, but neither conformed nor joined."""
+        other = Stages(self.inputs, self.config, self.only_manifests, self.accepted.where(F.col("component") == component))
+        other.chosen, other.parsed, other.components, other.reviewed = self.chosen, self.parsed, self.components, self.reviewed
+        other.only_component = component
+        return other
+
     # -- discovery -----------------------------------------------------------
     @cached_property
     def active_files(self) -> DataFrame:
@@ -315,27 +323,28 @@ class Stages:
         Cloud_Storage_Path, Data_Release, CDS_Release, rel_entity_id.
         """
         keep = ["component", "pub", "center", "manifest_id", "version"]
-        assay = enrich.enrich_assay_rows(
-            self.assay_rows.select(*keep, "entity_id"),
-            self.active_files,
-            self.inputs.released_entities,
-            self.release_nulls,
-        ).drop("entity_id")
-        accessory = self.accessory_with_releases.select(
-            *keep, "rel_entity_id", "Data_Release"
-        )
-        plain = self.conformed.where(~F.col("is_assay") & ~F.col("is_accessory")).select(*keep)
-        return assay.unionByName(accessory, allowMissingColumns=True).unionByName(
-            plain, allowMissingColumns=True
-        ).select(
-            *keep,
-            F.col("File_Size").cast("long").alias("File_Size"),
-            F.col("md5").cast("string").alias("md5"),
-            F.col("Cloud_Storage_Path").cast("string").alias("Cloud_Storage_Path"),
-            F.col("Data_Release").cast("string").alias("Data_Release"),
-            F.col("CDS_Release").cast("string").alias("CDS_Release"),
-            F.col("rel_entity_id").cast("string").alias("rel_entity_id"),
-        )
+
+        def assay() -> DataFrame:
+            rows = self.assay_rows.select(*keep, "entity_id")
+            return enrich.enrich_assay_rows(rows, self.active_files, self.inputs.released_entities, self.release_nulls).drop("entity_id")
+
+        def accessory() -> DataFrame:
+            return self.accessory_with_releases.select(*keep, "rel_entity_id", "Data_Release")
+
+        def plain() -> DataFrame:
+            return self.conformed.where(~F.col("is_assay") & ~F.col("is_accessory")).select(*keep)
+
+        # A single component needs only the joins of its own kind, and reads only their tables.
+        if self.only_component is None:
+            kinds = [assay, accessory, plain]
+        elif any(token in self.only_component for token in self.config.assay_tokens):
+            kinds = [assay]
+        else:
+            kinds = [accessory if self.only_component == self.config.accessory_component else plain]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (kind() for kind in kinds))
+        types = {name: "string" for name in ("md5", "Cloud_Storage_Path", "Data_Release", "CDS_Release", "rel_entity_id")}
+        added = {"File_Size": "long"} | types
+        return rows.select(*keep, *((F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in added.items()))
 
     @cached_property
     def distinct_rows(self) -> DataFrame:

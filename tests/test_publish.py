@@ -125,3 +125,17 @@ def test_a_job_reads_only_its_own_tables(spark, data_root, scratch):
     for name in ("file_view", "projects", "centers"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
     assert queries.chosen_manifests(spark, scratch).count() > 0
+
+
+def test_one_table_needs_only_its_own_joins(spark, data_root):
+    class WithoutReleases(Inputs):
+        @property
+        def released_entities(self):
+            raise AssertionError("this table has no releases")
+
+    stages = Stages(WithoutReleases(spark, f"{data_root}/sf0.001"))
+    assert publish.component_table(stages, "Demographics").count() > 0
+    own = stages.for_component("Demographics")
+    assert [r["component"] for r in own.conformed.select("component").distinct().collect()] == ["Demographics"]
+    with pytest.raises(KeyError):
+        publish.component_table(stages, "no such component")

@@ -8,7 +8,7 @@ index:
 
     8 bytes   magic
     8 bytes   length of the header, little-endian, as are all numbers
-    header    JSON: number of the file, of documents, bytes an id takes, SHA-256 of the dictionary
+    header    JSON: number of the file, of documents and of ids, bytes an id takes, SHA-256 of the dictionary
     arrays    doc_id (int64), known (uint8; 0 where doc_id is null),
               n_tokens (int64), offset of each frame and of the last one's end (int64)
     frames    one per document
@@ -100,7 +100,7 @@ def sampled_ids(documents: DataFrame, encoder: TextEncoder) -> list[bytes]:
 def pack(number: int, rows: list[tuple[int | None, int, bytes]], dictionary_hash: str, id_bytes: int) -> bytes:
     """One data file of (doc_id, n_tokens, frame) rows."""
     ids, counts, frames = zip(*rows)
-    header = {"number": number, "documents": len(rows), "id_bytes": id_bytes, "dictionary": dictionary_hash}
+    header = {"number": number, "documents": len(rows), "ids": sum(counts), "id_bytes": id_bytes, "dictionary": dictionary_hash}
     head = json.dumps(header).encode()
     arrays = (
         np.array([i or 0 for i in ids], dtype="<i8"),
@@ -111,6 +111,12 @@ def pack(number: int, rows: list[tuple[int | None, int, bytes]], dictionary_hash
     return b"".join([MAGIC, len(head).to_bytes(8, "little"), head, *(a.tobytes() for a in arrays), *frames])
 
 
+def read_header(content: memoryview | bytes) -> tuple[dict, int]:
+    """The header of a data file, and where the arrays begin; 1 KB of the file is enough."""
+    end = 16 + int.from_bytes(content[8:16], "little")
+    return json.loads(bytes(content[16:end])), end
+
+
 class TokenFile:
     """Random access to the documents of one data file held in memory or mapped from disk."""
 
@@ -118,8 +124,7 @@ class TokenFile:
         content = memoryview(content)
         if bytes(content[:8]) != MAGIC:
             raise ValueError("this is no file of token ids")
-        at = 16 + int.from_bytes(content[8:16], "little")
-        self.header = json.loads(bytes(content[16:at]))
+        self.header, at = read_header(content)
         n = self.header["documents"]
         found = []
         for kind, length in (("<i8", n), ("u1", n), ("<i8", n), ("<i8", n + 1)):
@@ -208,8 +213,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [TokenFile(content.as_buffer()) for content in batch.column("content")]
-            columns = [[f.header["number"] for f in found], [int(f.n_tokens.sum()) for f in found]]
+            headers = [read_header(content.as_py())[0] for content in batch.column("start")]
+            columns = [[header[name] for header in headers] for name in ("number", "ids")]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["number", "n"])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +231,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     # One row per file.
     before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = saved(files.mapInArrow(totals, "number long, n long"))
+    sizes = saved(files.select(F.substring("content", 1, 1024).alias("start")).mapInArrow(totals, "number long, n long"))
     sizes = saved(sizes.select("number", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
     rows = files.mapInArrow(documents, "doc_id long, number long, first long, n_tokens long, ids binary")
     return rows.join(sized_for_join(sizes), "number").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")

@@ -1,11 +1,11 @@
-"""Finding repeated substrings with sparse suffixes.
+"""Finding repeated substrings with sparse suffix arrays.
 
 A suffix is kept where its first words have the lowest hash among 26 starts in
 a row, so equal passages keep suffixes at the same words.  Any passage of 50
-words holds one with 25 words to go.  Around suffixes whose first 25 words
-stand in several texts, every stretch of 50 words is hashed; equal stretches
-meet by that hash, however many texts have the suffix, and those that follow
-each other are merged.
+words holds one with 25 words to go.  Suffixes that begin with the same 25 words
+meet in a task.  There they are sorted by the words that follow, and by the words
+before them, read backwards.  Comparing neighbours in both orders tells how far
+each match extends to the right and to the left.
 
 Texts of fewer than 50 words, null and empty ones have no passages.
 """
@@ -15,21 +15,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from atlasfold.llm.passages import PASSAGE_WORDS, batch_of, document_passages, merged
-from atlasfold.llm.tables import distinct_texts, one_text_each, saved
-from atlasfold.llm.words import SHINGLE_WORDS, Words, by_bytes, minimisers, range_hashes, shingles, split_words
+from atlasfold.llm.passages import PASSAGE_WORDS, Meeting, Method, document_passages, shared_passages
+from atlasfold.llm.words import SHINGLE_WORDS, Words, minimisers, range_hashes, shingles
 
 PREFIX = PASSAGE_WORDS // 2
 #: Starts in a row of which one is kept.
 STARTS = PASSAGE_WORDS - PREFIX + 1
 
 
-def suffixes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, key and first word of the suffixes kept; the key hashes ``PREFIX`` words."""
+def suffixes(words: Words) -> tuple[np.ndarray, ...]:
+    """Row, key and first word of the suffixes kept, and how many words before and from it on can belong to a passage with it.
+
+    The key hashes the first ``PREFIX`` words.
+    """
     values, first = shingles(words)
     # Starts with fewer words to go are none.
     starts = np.maximum(np.diff(words.first) - PREFIX + 1, 0)
@@ -40,54 +40,61 @@ def suffixes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     chosen = minimisers(values[first[row] + inside], edges, STARTS, tail=PREFIX - SHINGLE_WORDS + 1)
     row, word = row[chosen], inside[chosen]
     at = words.first[row] + word
-    return row, range_hashes(words.hashes, at, at + PREFIX), word
+    reach = np.minimum(word, STARTS - 1), np.minimum(words.first[row + 1] - at, PASSAGE_WORDS)
+    return row, range_hashes(words.hashes, at, at + PREFIX), word, *reach
 
 
-def stretches(words: Words, row: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word and hash of every stretch of ``PASSAGE_WORDS`` words that holds the beginning of one of the suffixes."""
-    last = words.first[row + 1] - PASSAGE_WORDS
-    at = words.first[row] + suffix
-    # One more and one less where a range of starts begins and ends; the sum is above 0 inside of any.
-    begin, end = np.maximum(at - STARTS + 1, words.first[row]), np.minimum(at, last) + 1
-    some = begin < end
-    n = len(words.hashes) + 1
-    start = np.flatnonzero(np.cumsum(np.bincount(begin[some], minlength=n) - np.bincount(end[some], minlength=n)) > 0)
-    owner = np.searchsorted(words.first, start, side="right") - 1
-    return owner, start - words.first[owner], range_hashes(words.hashes, start, start + PASSAGE_WORDS)
+def sorted_blocks(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows by group and values: the order, and how many values each row shares with the one before it (-1 in another group)."""
+    columns = np.column_stack([group, values]).astype(">u4")
+    order = np.argsort(columns.view(f"S{4 * columns.shape[1]}").ravel())
+    own, last = columns[order[1:]], columns[order[:-1]]
+    # Absent words are 0 and equal nothing.
+    differ = (own != last) | (own == 0)
+    differ[:, 0] = own[:, 0] != last[:, 0]
+    agreed = np.where(differ.any(axis=1), differ.argmax(axis=1), columns.shape[1]) - 1
+    return order, np.concatenate([[-1], agreed])
 
 
-def shared_stretches(documents: DataFrame) -> DataFrame:
-    """(text_id, first_word, end_word, other_id): each stretch of 50 words that another text has too.
+def suffix_meetings(group: np.ndarray, text: np.ndarray, highest: np.ndarray, values: np.ndarray) -> Iterator[Meeting]:
+    """What suffixes of one group and of different texts share: row, first word, end, the other text.
 
-    other_id is the lowest text that has it; for that text itself, the highest.
+    A suffix stands for all texts that have its surroundings, from ``text`` to
+    ``highest``.  The other text is the lowest that has the words; for that text
+    itself, the highest.
     """
-
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, limit=1 << 21):
-            row, key, word = suffixes(split_words(batch.column("text")))
-            yield batch_of(key=key.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], word=word.astype(np.int32))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, limit=1 << 21):
-            lists = batch.column("suffixes")
-            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            row, start, value = stretches(split_words(batch.column("text")), row, lists.flatten().to_numpy())
-            yield batch_of(stretch=value.view(np.int64), text_id=batch.column("text_id").to_numpy()[row], start=start.astype(np.int32))
-
-    bounds = F.min("text_id").alias("lowest"), F.max("text_id").alias("highest")
-    every = saved(distinct_texts(documents).mapInArrow(kept, "key long, text_id long, word int"))
-    keys = every.groupBy("key").agg(*bounds).where("lowest < highest").select("key")
-    wanted = saved(every.join(keys, "key").groupBy("text_id").agg(F.collect_set("word").alias("suffixes")))
-    placed = wanted.join(one_text_each(documents, wanted), "text_id")
-    found = saved(placed.mapInArrow(hashed, "stretch long, text_id long, start int"))
-    several = found.groupBy("stretch").agg(*bounds).where("lowest < highest")
-    start = F.col("start").cast("long")
-    other = F.when(F.col("text_id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
-    return found.join(several, "stretch").select(
-        "text_id", start.alias("first_word"), (start + PASSAGE_WORDS).alias("end_word"), other.alias("other_id")
-    )
+    number = np.cumsum(np.concatenate([[1], group[1:] != group[:-1]]))
+    left = STARTS - 1
+    after, follows = sorted_blocks(number, values[:, left:])
+    before, precedes = sorted_blocks(number, values[:, :left][:, ::-1])
+    other, shared = np.zeros((2, len(text), STARTS), dtype=np.int64)
+    blocks = np.empty((2, len(text)), dtype=np.int64)
+    for k in range(STARTS):
+        # Equal in k words before the suffix and in the rest of a passage from it on.
+        blocks[0, after] = np.cumsum(follows < PASSAGE_WORDS - k)
+        blocks[1, before] = np.cumsum(precedes < k)
+        both = blocks[0] * (len(text) + 1) + blocks[1]
+        order = np.argsort(both)
+        begins = np.flatnonzero(np.concatenate([[True], np.diff(both[order]) != 0]))
+        size = np.diff(np.append(begins, len(order)))
+        lowest, last = np.minimum.reduceat(text[order], begins), np.maximum.reduceat(highest[order], begins)
+        several = np.repeat((size > 1) & (lowest < last), size)
+        lowest, last = np.repeat(lowest, size), np.repeat(last, size)
+        shared[order, k] = several
+        other[order, k] = np.where(text[order] == lowest, last, lowest)
+    row, k = np.nonzero(shared)
+    if not len(row):
+        return
+    partner = other[row, k]
+    opens = np.concatenate([[True], (np.diff(row) != 0) | (np.diff(k) != 1) | (np.diff(partner) != 0)])
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], len(row)) - 1
+    yield row[first], left - k[last], left + PASSAGE_WORDS - k[first], partner[first]
+
+
+METHOD = Method(lambda words: (words.hashes, words.first), suffixes, suffix_meetings, STARTS - 1, PASSAGE_WORDS, PASSAGE_WORDS)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, first_word, end_word, other_doc_id): passages of 50 words or more that stand in other documents too."""
-    return document_passages(documents, merged(shared_stretches(documents)))
+    return document_passages(documents, shared_passages(documents, METHOD))

@@ -3,8 +3,9 @@
 Best-fit decreasing: groups, largest first, each go to the fullest shard that
 still has room, found in a balanced tree of remaining capacities.  Spark sums
 the groups' sizes.  Groups above a small share of a shard are packed one by
-one; all smaller ones are first bundled by hash, so that the packing itself
-handles a bounded number of pieces however many documents there are.
+one; all smaller ones are first bundled by hash.  Above 1,000 shards the pieces
+are divided by hash into ranges of shards, each packed in a task of its own, so
+that a task handles a bounded number of pieces however many documents there are.
 
 Null texts count as empty.  Repeated rows are kept, each with its own slot.
 """
@@ -13,14 +14,16 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from atlasfold.llm.tables import saved, text_key
+from atlasfold.llm.tables import saved, sized_for_join, text_key
 
 #: Pieces per shard: bundles of small groups, and at most as many large groups.
 PIECES = 256
-MAX_PIECES = 1 << 18
+#: Shards that one task packs.
+RANGE_SHARDS = 1000
 
 
 class CapacityTree:
@@ -110,27 +113,42 @@ def group_shards(groups: DataFrame, shards: int | None = None, capacity: int | N
 
     Give the number of ``shards`` to make them equal, or a fixed ``capacity`` to need as few as possible.
     """
-    spark = groups.sparkSession
     total = groups.agg(F.sum("size")).first()[0] or 0
     expected = shards or max(1, -(-total // capacity))
-    bundles = min(MAX_PIECES, expected * PIECES)
-    is_large = F.col("size") * bundles >= total
-    large = groups.where(is_large).select(F.lit(True).alias("alone"), "group_id", "size")
-    small = groups.where(~is_large).groupBy(F.pmod("group_id", F.lit(bundles)).alias("group_id")).agg(F.sum("size").alias("size"))
-    # At most ``bundles`` rows of either kind.
-    pieces = large.union(small.select(F.lit(False), "group_id", "size")).collect()
-    pieces.sort(key=lambda p: (-p["size"], p["alone"], p["group_id"]))
-    sizes = [p["size"] for p in pieces]
-    placed = pack_into(sizes, shards) if shards else best_fit_decreasing(sizes, capacity)
-    tables = []
-    for alone, key in ((True, "group_id"), (False, "bundle")):
-        rows = [(p["group_id"], shard) for p, shard in zip(pieces, placed) if p["alone"] == alone]
-        tables.append(spark.createDataFrame(rows, f"{key} long, {key}_shard int"))
-    return *tables, bundles
+    bundles, ranges = expected * PIECES, -(-expected // RANGE_SHARDS)
+    bundle = F.pmod("group_id", F.lit(bundles))
+    # At most ``bundles`` groups are as large as that.
+    is_large = F.col("size") >= -(-total // bundles)
+    large = groups.where(is_large).select(F.pmod(bundle, F.lit(ranges)).alias("range"), F.lit(True).alias("alone"), F.col("group_id").alias("piece"), "size")
+    small = groups.where(~is_large).groupBy(bundle.alias("piece")).agg(F.sum("size").alias("size"))
+    pieces = large.union(small.select(F.pmod("piece", F.lit(ranges)), F.lit(False), "piece", "size"))
+
+    def packed(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        pieces = pieces.sort_values(["size", "alone", "piece"], ascending=[False, True, True])
+        sizes = pieces["size"].tolist()
+        if shards:
+            own = range(shards * key[0] // ranges, shards * (key[0] + 1) // ranges)
+            placed = [own[shard] for shard in pack_into(sizes, len(own))]
+        else:
+            placed = best_fit_decreasing(sizes, capacity)
+        return pieces[["range", "alone", "piece"]].assign(shard=placed)
+
+    placed = saved(pieces.groupBy("range").applyInPandas(packed, "range long, alone boolean, piece long, shard long"))
+    if not shards:
+        # One row per range: its shards follow those of the ranges before it.
+        before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+        used = placed.groupBy("range").agg((F.max("shard") + 1).alias("used"))
+        first = used.select("range", F.coalesce(F.sum("used").over(before), F.lit(0)).alias("first"))
+        placed = saved(placed.join(F.broadcast(first), "range").withColumn("shard", F.col("first") + F.col("shard")))
+    large, small = (
+        sized_for_join(placed.where(F.col("alone") == alone).select(F.col("piece").alias(key), F.col("shard").alias(f"{key}_shard")))
+        for alone, key in ((True, "group_id"), (False, "bundle"))
+    )
+    return large, small, bundles
 
 
 def with_shard(documents: DataFrame, shards: int | None = None, capacity: int | None = None) -> DataFrame:
-    """The documents with the int column ``shard``; equal texts share one."""
+    """The documents with the int column ``shard``, in place of one they may have; equal texts share one."""
     kept = documents.drop("shard")
     keyed = kept.select(F.struct("*").alias("row"), text_key().alias("group_id"), text_size().alias("size"))
     groups = saved(keyed.groupBy("group_id").agg(F.sum("size").alias("size")))
@@ -141,9 +159,9 @@ def placed_in_shards(rows: DataFrame, groups: DataFrame, shards: int | None, cap
     """``rows`` with the shard of their ``group_id``."""
     large, small, bundles = group_shards(groups, shards, capacity)
     return (
-        rows.join(F.broadcast(large), "group_id", "left")
-        .join(F.broadcast(small), F.pmod("group_id", F.lit(bundles)) == F.col("bundle"), "left")
-        .withColumn("shard", F.coalesce("group_id_shard", "bundle_shard"))
+        rows.join(large, "group_id", "left")
+        .join(small, F.pmod("group_id", F.lit(bundles)) == F.col("bundle"), "left")
+        .withColumn("shard", F.coalesce("group_id_shard", "bundle_shard").cast("int"))
     )
 
 

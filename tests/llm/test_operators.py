@@ -115,6 +115,24 @@ def test_shards_keep_equal_texts_together(spark):
     assert sharding.with_shard(df.withColumn("shard", F.lit("old")), 8).columns == ["doc_id", "text", "shard"]
 
 
+@pytest.mark.parametrize("shards_a_task", [3, 1000])
+def test_fixed_capacity_holds(spark, monkeypatch, shards_a_task):
+    monkeypatch.setattr(sharding, "RANGE_SHARDS", shards_a_task)
+    rng = random.Random(15)
+    texts = [f"{i:03}" + "x" * rng.choice([6, 6, 20, 43]) for i in range(300)] + ["y" * 150, "999"] + ["998"] * 9
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sharding.with_shard(df, capacity=100).collect()
+    loads, groups = {}, {}
+    for r in got:
+        loads[r["shard"]] = loads.get(r["shard"], 0) + len(r["text"]) + 1
+        groups.setdefault(r["text"], set()).add(r["shard"])
+    assert len(got) == len(texts) and all(len(s) == 1 for s in groups.values())
+    assert {s for s, load in loads.items() if load > 100} == groups["y" * 150]
+    assert sorted(loads) == list(range(len(loads)))
+    equal = sharding.with_shard(df, 7).groupBy("shard").count().collect()
+    assert sorted(r["shard"] for r in equal) == list(range(7))
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a", "<p>x</p>"), (2, None, "<p>x</p>"), (9, "http://b\r\nX: 1", "é\r\n\r\nWARC/1.1"), (3, "u", None), (4, "u", ""), (5, "u", "z" * 300_000), (None, "n", "q")]
     df = spark.createDataFrame([*pages, pages[2]], "page_id long, url string, html string")

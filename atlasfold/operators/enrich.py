@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasfold.functions.storage import cloud_storage_path
-from atlasfold.operators.util import bounded_broadcast, null_safe_left_join
+from atlasfold.operators.util import join_each, null_safe_left_join
 
 
-def file_facts(active: DataFrame) -> DataFrame:
-    """fid, File_Size, md5, Cloud_Storage_Path of every active file."""
+def file_facts(active: DataFrame, *more: str) -> DataFrame:
+    """fid, File_Size, md5, Cloud_Storage_Path and ``more`` columns of every active file."""
     return active.select(
+        *more,
         F.col("id").alias("fid"),
         F.col("dataFileSizeBytes").alias("File_Size"),
         F.col("dataFileMD5Hex").alias("md5"),
@@ -46,32 +47,19 @@ def join_file_facts(rows: DataFrame, active: DataFrame, key: str = "entity_id")
     return matched.unionByName(unmatched)
 
 
-def null_key_releases(released: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Release rows whose entityId is null, hinted for broadcast if few."""
-    return bounded_broadcast(released.where(F.col("entityId").isNull()), max_rows, "null-keyed releases")
-
-
-def join_releases(
-    rows: DataFrame,
-    released: DataFrame,
-    key: str,
-    with_cds: bool = True,
-    nulls: DataFrame | None = None,
-) -> DataFrame:
+def join_releases(rows: DataFrame, released: DataFrame, key: str, with_cds: bool = True) -> DataFrame:
     """One row per release row whose entityId equals the key, null-safe."""
     cols = [F.col("entityId").alias("rel_entity_id"), "Data_Release"]
     if with_cds:
         cols.append("CDS_Release")
-    rel = released.select(*cols)
-    rel_nulls = None if nulls is None else nulls.select(*cols)
-    return null_safe_left_join(rows, rel, key, "rel_entity_id", right_nulls=rel_nulls)
+    return null_safe_left_join(rows, released.select(*cols), key, "rel_entity_id")
 
 
-def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, nulls: DataFrame, key: str = "entity_id") -> DataFrame:
+def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, key: str = "entity_id") -> DataFrame:
     """File facts, then one row per matching release row, for assay rows.
 
     Rows with a null key are split off once: they match no file and only the
-    null-keyed release rows (broadcast).  The rest join the inventory and the
+    null-keyed release rows.  The rest join the inventory and the
     releases on the same key, so at scale both shuffled joins share one
     partitioning of the rows.
     """
@@ -86,18 +74,10 @@ def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, n
         .drop("fid")
         .join(rel, k == F.col("rel_entity_id"), "left")
     )
-    unkeyed = (
-        rows.where(k.isNull())
-        .select(
-            "*",
-            F.lit(None).cast("long").alias("File_Size"),
-            F.lit(None).cast("string").alias("md5"),
-            F.lit(None).cast("string").alias("Cloud_Storage_Path"),
-        )
-        .join(
-            nulls.select(F.col("entityId").alias("rel_entity_id"), "Data_Release", "CDS_Release"),
-            k.eqNullSafe(F.col("rel_entity_id")),
-            "left",
-        )
+    unkeyed = rows.where(k.isNull()).select(
+        "*",
+        F.lit(None).cast("long").alias("File_Size"),
+        F.lit(None).cast("string").alias("md5"),
+        F.lit(None).cast("string").alias("Cloud_Storage_Path"),
     )
-    return keyed.unionByName(unkeyed)
+    return keyed.unionByName(join_each(unkeyed, rel.where("rel_entity_id is null")))

@@ -1,4 +1,4 @@
-"""Trace files back through their parent files to the biospecimens they derive from."""
+"""Follow parent links: from files to the biospecimens they derive from, and to the releases that hold them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atlasfold.operators.enrich import file_facts
 from atlasfold.operators.util import materialize
 
 
@@ -36,3 +37,15 @@ def file_biospecimens(rows: DataFrame, biospecimen_columns: list[str], parent_co
     own = files.select("node", F.explode(F.array(*(F.col(f"`{c}`") for c in biospecimen_columns))).alias("origin")).where("origin is not null")
     parents = files.select("node", F.col(f"`{parent_column}`").alias("parent")).where("parent is not null")
     return nearest_origins(own, parents).select(F.col("node").alias("entityId"), F.col("origin").alias("biospecimen_id"), "n_steps")
+
+
+def released_files(files: DataFrame, entities: DataFrame, released: DataFrame) -> DataFrame:
+    """Each release's files with their facts, and how many parent links lead from the file to a listed entity.
+
+    A release holds what it lists (released: entityId, Data_Release) and all
+    that lies below it by the parentId of ``entities``, of any type.
+    """
+    listed = released.select(F.col("entityId").alias("node"), F.col("Data_Release").alias("origin")).where("node is not null and origin is not null")
+    parents = entities.select(F.col("id").alias("node"), F.col("parentId").alias("parent")).where("parent is not null")
+    reached = nearest_origins(listed, parents).select("node", F.col("origin").alias("Data_Release"), F.col("n_steps").alias("n_links"))
+    return reached.join(file_facts(files, "name"), F.col("node") == F.col("fid")).select("Data_Release", F.col("node").alias("entityId"), "n_links", "name", "File_Size", "md5", "Cloud_Storage_Path")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks over which rows without a join key are spread.
+PARTS = 64
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
@@ -24,29 +27,30 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def null_safe_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    right_nulls: DataFrame | None = None,
-) -> DataFrame:
+def join_each(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every left row with every right row, or with nulls where there is no right row.
+
+    The right rows are reduced to distinct ones with counts.  Each part of the
+    left rows gets a copy of them, so the work spreads over ``PARTS`` tasks.
+    """
+    part, copies = "join_part", "join_copies"
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    kinds = right.groupBy(*right.columns).agg(F.count(F.lit(1)).alias(copies)).withColumn(part, parts)
+    dealt = left.withColumn(part, F.pmod(F.xxhash64(F.struct("*")), F.lit(PARTS)))
+    repeated = F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col(copies), F.lit(1)).cast("int")))
+    return dealt.join(kinds, part, "left").withColumn(copies, repeated).drop(part, copies)
+
+
+def null_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left join where a null key matches null keys, without a null-key hot spot.
 
     A shuffled join on a nullable key sends every null-keyed row to one task.
-    Rows with a non-null key take an ordinary equi-join; rows with a null key
-    are joined only to the right side's null-keyed rows, which are few, so
-    that part is broadcast after a size check.  The union equals the
-    null-safe left join.  ``right_nulls`` may pass the already checked
-    null-keyed right rows, to share one check between several joins.
+    Rows with a non-null key take an ordinary equi-join, whose frequent keys
+    adaptive execution splits; see ``join_each`` for those with a null key.
     """
     lk, rk = F.col(left_key), F.col(right_key)
     matched = left.where(lk.isNotNull()).join(right, lk == rk, "left")
-    if right_nulls is None:
-        right_nulls = bounded_broadcast(right.where(rk.isNull()), 1_000_000, "null-keyed rows")
-    left_nulls = left.where(lk.isNull())
-    null_part = left_nulls.join(right_nulls, lk.eqNullSafe(rk), "left")
-    return matched.unionByName(null_part)
+    return matched.unionByName(join_each(left.where(lk.isNull()), right.where(rk.isNull())))
 
 
 class MissingCheckpointDir(RuntimeError):

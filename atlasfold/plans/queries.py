@@ -8,12 +8,14 @@ it wrote as read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.operators import catalog as cat
-from atlasfold.operators import discovery, model, parsing, profiles, provenance, rules, validation
+from atlasfold.operators import discovery, model, parsing, profiles, provenance, references, rules, validation
 from atlasfold.operators.util import bounded_broadcast, checkpoint_dir
 from atlasfold.plans import incremental, publish, refresh, warehouse
 from atlasfold.plans.stages import Inputs, Stages
@@ -301,6 +303,22 @@ def file_biospecimen_provenance(spark: SparkSession, tables: str) -> DataFrame:
     return provenance.file_biospecimens(rows, biospecimens, parent)
 
 
+def unresolved_references(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids of participants, biospecimens, files and entities that manifests name but nothing defines."""
+    s = _stages(spark, tables)
+    rows = s.rows_with(["Participant ID", "Biospecimen ID", "Parent Biospecimen ID", "Parent Data File ID", "Accessory Synapse ID"])
+    participants = rows.where("component = 'Demographics'").select("Participant ID").distinct()
+    biospecimens = rows.where("component = 'Biospecimen'").select("Biospecimen ID").distinct()
+    defined = {
+        "Participant ID": participants,
+        "Biospecimen ID": biospecimens,
+        "Parent Biospecimen ID": biospecimens,
+        "Parent Data File ID": s.active_files.select("id"),
+        "Accessory Synapse ID": s.inputs.file_view.select("id"),
+    }
+    return references.unresolved_references(rows, defined)
+
+
 def metadata_rule_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Cells that break a rule of the data model, for curators to return to the centers."""
     s = _stages(spark, tables)
@@ -376,6 +394,20 @@ def publish_catalog_tables(
     return warehouse.publish_catalog_tables(stages, database, folder or f"{default_publish_root(spark)}/_catalog")
 
 
+def release_download_lists(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Write the files of each data release, contents of released folders included, as a list of its own.
+
+    The lists are Parquet folders ``release=<name>`` in a new folder, by default
+    below the published tables.  Returns them all as read back.
+    """
+    s = _stages(spark, tables)
+    target = folder or f"{default_publish_root(spark)}/_release_lists/{uuid.uuid4().hex}"
+    lists = provenance.released_files(s.active_files, s.inputs.file_view, s.inputs.released_entities)
+    by_release = lists.withColumn("release", F.col("Data_Release")).hint("rebalance", F.col("release"))
+    by_release.write.partitionBy("release").parquet(target)
+    return spark.read.schema(lists.schema).parquet(target).select(*lists.columns)
+
+
 def refresh_combined_tables(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
     """Full refresh of all component tables; returns one summary row per table.
 

@@ -297,23 +297,14 @@ class Stages:
     def assay_with_files(self) -> DataFrame:
         return enrich.join_file_facts(self.assay_rows, self.active_files, "entity_id")
 
-    @cached_property
-    def release_nulls(self) -> DataFrame:
-        """Release rows with a null entityId, size-checked once for broadcasting."""
-        return enrich.null_key_releases(self.inputs.released_entities)
-
     @cached_property
     def assay_with_releases(self) -> DataFrame:
-        return enrich.join_releases(
-            self.assay_rows, self.inputs.released_entities, "entity_id", nulls=self.release_nulls
-        )
+        return enrich.join_releases(self.assay_rows, self.inputs.released_entities, "entity_id")
 
     @cached_property
     def accessory_with_releases(self) -> DataFrame:
         rows = self.conformed.where(F.col("is_accessory") & ~F.col("is_assay"))
-        return enrich.join_releases(
-            rows, self.inputs.released_entities, "link_id", with_cds=False, nulls=self.release_nulls
-        )
+        return enrich.join_releases(rows, self.inputs.released_entities, "link_id", with_cds=False)
 
     @cached_property
     def published_rows(self) -> DataFrame:
@@ -326,7 +317,7 @@ class Stages:
 
         def assay() -> DataFrame:
             rows = self.assay_rows.select(*keep, "entity_id")
-            return enrich.enrich_assay_rows(rows, self.active_files, self.inputs.released_entities, self.release_nulls).drop("entity_id")
+            return enrich.enrich_assay_rows(rows, self.active_files, self.inputs.released_entities).drop("entity_id")
 
         def accessory() -> DataFrame:
             return self.accessory_with_releases.select(*keep, "rel_entity_id", "Data_Release")

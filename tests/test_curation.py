@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict, deque
 
 from atlasfold.operators import catalog, profiles, provenance, rules
+from atlasfold.operators.util import null_safe_left_join
 from atlasfold.plans import queries
 from tests.brute import Brute, items, label
 from tests.compare import diff, spark_rows
@@ -133,3 +134,67 @@ def test_schema_changes(spark):
         [("A", "x"), ("A", "y"), ("N", "x"), ("N", "x")], [("A", "x"), ("A", "Y"), ("Gone", "x")]))
     assert set(map(tuple, catalog.schema_changes(now, before).collect())) == {("A", "y", "added"), ("A", "Y", "removed"), ("N", "x", "added")}
     assert catalog.schema_changes(now, now).isEmpty()
+
+
+def test_unresolved_references(spark, case):
+    folder, b = case
+    rows = list(_rows(b))
+    people = {row.get("Participant ID") for _, component, _, _, row in rows if component == "Demographics"}
+    samples = {row.get("Biospecimen ID") for _, component, _, _, row in rows if component == "Biospecimen"}
+    defined = {
+        "Participant ID": people, "Biospecimen ID": samples, "Parent Biospecimen ID": samples,
+        "Parent Data File ID": set(b.active["id"]), "Accessory Synapse ID": set(b.fv["id"]),
+    }
+    counts = Counter(
+        (mid, component, a, row[a]) for mid, component, _, _, row in rows for a in defined if row.get(a) is not None and row[a] not in defined[a]
+    )
+    got = spark_rows(queries.unresolved_references(spark, folder))
+    want = Counter((*key, n) for key, n in counts.items())
+    assert got == want, diff(got, want)
+
+
+def test_release_download_lists(spark, case, scratch):
+    folder, b = case
+    parent = {r["id"]: r["parentId"] for r in b.fv.to_dict("records")}
+    listed = defaultdict(set)
+    for r in spark.read.parquet(f"{folder}/released_entities.parquet").collect():
+        if r["entityId"] is not None and r["Data_Release"] is not None:
+            listed[r["entityId"]].add(r["Data_Release"])
+    want = Counter()
+    for file in b.active["id"]:
+        at, seen, found = file, set(), {}
+        while isinstance(at, str) and at not in seen:
+            for release in listed.get(at, ()):
+                found.setdefault(release, len(seen))
+            seen.add(at)
+            at = parent.get(at)
+        want.update((release, file, n) for release, n in found.items())
+    got = queries.release_download_lists(spark, folder, f"{scratch}/lists")
+    rows = spark_rows(got, ["Data_Release", "entityId", "n_links"])
+    assert rows == want, diff(rows, want)
+    facts = queries.cloud_storage_paths(spark, folder).withColumnRenamed("id", "entityId")
+    assert got.select("entityId", "Cloud_Storage_Path").exceptAll(got.select("entityId").join(facts, "entityId")).isEmpty()
+    names = {r["Data_Release"] for r in spark.read.parquet(f"{folder}/released_entities.parquet").select("Data_Release").distinct().collect()}
+    one = sorted(names - {None})[0]
+    assert set(spark.read.parquet(f"{scratch}/lists/release={one}").select("Data_Release").distinct().toPandas()["Data_Release"]) == {one}
+
+
+def test_released_folders_in_a_cycle(spark):
+    """Made-up entities: a cycle of folders, a parent that is not in the inventory, and a file listed itself."""
+    parents = [("f1", "a"), ("a", "b"), ("b", "a"), ("f2", "gone"), ("f3", None), ("f4", "f4")]
+    entities = spark.createDataFrame([(i, p, i.upper()) for i, p in parents], "id string, parentId string, name string")
+    for column, kind in (("dataFileSizeBytes", "long"), ("dataFileMD5Hex", "string"), ("dataFileConcreteType", "string"), ("dataFileBucket", "string"), ("dataFileKey", "string")):
+        entities = entities.selectExpr("*", f"cast(null as {kind}) as {column}")
+    released = spark.createDataFrame([("b", "R1"), ("b", "R1"), ("gone", "R1"), ("f1", "R2"), (None, "R2"), ("f3", None), ("f4", "R1 ")], "entityId string, Data_Release string")
+    got = provenance.released_files(entities.where("id like 'f%'"), entities, released).select("Data_Release", "entityId", "n_links")
+    assert sorted(map(tuple, got.collect())) == [("R1", "f1", 2), ("R1", "f2", 1), ("R1 ", "f4", 0), ("R2", "f1", 0)]
+
+
+def test_null_keys_match_null_keys(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 3), (None, 4)], "k string, n int")
+    for right in ([("a", "x"), ("a", "x"), (None, "y"), (None, "y"), (None, None)], [("a", "x")]):
+        table = spark.createDataFrame(right, "r string, label string")
+        want = Counter()
+        for k, n in map(tuple, left.collect()):
+            want.update([(k, n, r, v) for r, v in right if r == k] or [(k, n, None, None)])
+        assert spark_rows(null_safe_left_join(left, table, "k", "r")) == want

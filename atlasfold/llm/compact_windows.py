@@ -77,8 +77,13 @@ def windows(words: Words) -> tuple[np.ndarray, ...]:
 
 def near_stretches(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Which stretches of ``WIDTH`` shingles of each window have ``COMMON`` of them in the other window."""
-    pair = np.arange(len(one), dtype=np.uint64)[:, None] << np.uint64(32)
-    return _enough(np.isin(pair | one, pair | two) & (one != 0), one)
+    shared = np.zeros(one.shape, dtype=bool)
+    # By columns, few enough windows at a time to stay in a processor's cache.
+    for k in range(0, len(one), 1024):
+        columns, others = (np.ascontiguousarray(x[k : k + 1024].T) for x in (one, two))
+        for place, column in enumerate(columns):
+            shared[k : k + 1024, place] = (others == column).any(axis=0)
+    return _enough(shared & (one != 0), one)
 
 
 def _enough(shared: np.ndarray, values: np.ndarray) -> np.ndarray:

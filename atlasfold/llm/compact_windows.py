@@ -35,6 +35,7 @@ COMMON = math.ceil(2 * SIMILARITY / (1 + SIMILARITY) * WIDTH)
 RARE = WIDTH - COMMON + 1
 #: Pairs of windows compared at a time.
 PAIRS = 20_000
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tree_limits(values: np.ndarray, places: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +101,11 @@ def near_meetings(group: np.ndarray, text: np.ndarray, highest: np.ndarray, valu
     A stretch can have a near copy only if other texts of its group have
     ``COMMON`` of its shingles, and of any ``RARE`` of its shingles a near copy
     has at least one.  So each window meets all those that have one of the
-    rarest shingles of a stretch, the ones with the most common content first,
+    rarest shingles of a stretch.
+
+    Windows that have a stretch word for word in common are kin.  Each is linked
+    to the first of its kin, and to every near window that is not of its kin.
+    Kin meet each other, the ones with the most common content first, only
     until every stretch has a near copy or none is left to meet.
     """
     number = np.cumsum(np.concatenate([[0], group[1:] != group[:-1]]))
@@ -131,6 +136,36 @@ def near_meetings(group: np.ndarray, text: np.ndarray, highest: np.ndarray, valu
         probes.append(np.unique(found))
     row, probed = np.divmod(np.unique(np.concatenate(probes)), len(begins))
     row, probed = row[several[probed]], probed[several[probed]]
+
+    def shared(one: np.ndarray, two: np.ndarray, links: bool) -> Iterator[Meeting]:
+        """What pairs of windows share; without ``links``, only where it is the first near copy of a stretch."""
+        differ = np.minimum(text[rows[one]], text[rows[two]]) != np.maximum(highest[rows[one]], highest[rows[two]])
+        one, two = one[differ & (one != two)], two[differ & (one != two)]
+        for k in range(0, len(one), PAIRS):
+            a, b = one[k : k + PAIRS], two[k : k + PAIRS]
+            there, back = near_stretches(values[rows[a]], values[rows[b]]), near_stretches(values[rows[b]], values[rows[a]])
+            both = there.any(axis=1) & back.any(axis=1)
+            for a, b, near in ((a[both], b[both], there[both]), (b[both], a[both], back[both])):
+                new = links | (near & open_[a]).any(axis=1)
+                a, b, near = a[new], b[new], near[new]
+                other = np.where(text[rows[b]] != text[rows[a]], text[rows[b]], highest[rows[b]])
+                # Else only this text has the other window, and further texts have this one: known as equal.
+                other = np.where(other != text[rows[a]], other, highest[rows[a]])
+                yield rows[a], near.argmax(axis=1), near.shape[1] - near[:, ::-1].argmax(axis=1) + WIDTH - 1, other
+                where, start = np.nonzero(near)
+                open_[a[where], start] = False
+
+    kin, first = _kin(number[rows], values[rows])
+    yield from shared(np.arange(len(rows)), first, links=True)
+    # Of two windows that are not kin, the one whose kin come later looks for the other.
+    lists = np.repeat(np.arange(len(begins)), counts) * len(rows)
+    earlier = np.argsort(lists + kin[members])
+    n = np.searchsorted((lists + kin[members])[earlier], probed * len(rows) + kin[row]) - begins[probed]
+    parts = np.cumsum(n)[np.searchsorted(row, row)] // PAIRS
+    for part in np.split(np.arange(len(row)), np.flatnonzero(np.diff(parts)) + 1):
+        at = np.arange(n[part].sum()) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
+        two = members[earlier[np.repeat(begins[probed[part]], n[part]) + at]]
+        yield from shared(*np.divmod(np.unique(np.repeat(row[part], n[part]) * len(rows) + two), len(rows)), links=True)
     low, high = 0, 1
     while len(row):
         # Members number ``low`` to ``high`` of each list, a part at a time.
@@ -141,26 +176,29 @@ def near_meetings(group: np.ndarray, text: np.ndarray, highest: np.ndarray, valu
             one = np.repeat(row[part], n[part])
             at = np.arange(len(one)) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
             two = members[np.repeat(begins[probed[part]] + low, n[part]) + at]
-            differ = (one != two) & (np.minimum(text[rows[one]], text[rows[two]]) != np.maximum(highest[rows[one]], highest[rows[two]]))
-            pairs = np.unique(np.minimum(one, two)[differ] * len(rows) + np.maximum(one, two)[differ])
-            for k in range(0, len(pairs), PAIRS):
-                one, two = np.divmod(pairs[k : k + PAIRS], len(rows))
-                there, back = near_stretches(values[rows[one]], values[rows[two]]), near_stretches(values[rows[two]], values[rows[one]])
-                both = there.any(axis=1) & back.any(axis=1)
-                for a, b, near in ((one[both], two[both], there[both]), (two[both], one[both], back[both])):
-                    new = (near & open_[a]).any(axis=1)
-                    a, b, near = a[new], b[new], near[new]
-                    other = np.where(text[rows[b]] != text[rows[a]], text[rows[b]], highest[rows[b]])
-                    # Else only this text has the other window, and further texts have this one: known as equal.
-                    other = np.where(other != text[rows[a]], other, highest[rows[a]])
-                    yield rows[a], near.argmax(axis=1), near.shape[1] - near[:, ::-1].argmax(axis=1) + WIDTH - 1, other
-                    where, start = np.nonzero(near)
-                    open_[a[where], start] = False
+            pairs = np.unique(np.minimum(one, two) * len(rows) + np.maximum(one, two))
+            yield from shared(*np.divmod(pairs, len(rows)), links=False)
         left = open_[row].any(axis=1) & (counts[probed] > high)
         row, probed = row[left], probed[left]
         low, high = high, 2 * high + 1
 
 
+def _kin(number: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's kin, those of its group with one same stretch, as a number; and the first window that has this stretch.
+
+    Of its stretches, a window takes the one that most windows have.
+    """
+    stretch = np.repeat(mix(number.astype(np.uint64))[:, None], values.shape[1] - WIDTH + 1, axis=1)
+    for k in range(WIDTH):
+        stretch = stretch * _FACTOR + values[:, k : k + stretch.shape[1]]
+    gaps = np.cumsum(np.pad(values == 0, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+    row, start = np.nonzero(gaps[:, WIDTH:] == gaps[:, :-WIDTH])
+    _, first, same, counts = np.unique(stretch[row, start], return_index=True, return_inverse=True, return_counts=True)
+    own = np.lexsort((same, -counts[same], row))
+    own = same[own[np.unique(row[own], return_index=True)[1]]]
+    return np.unique(own, return_inverse=True)[1], row[first[own]]
+
+
 def _postings(number: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The flat places of all values, ordered by group and value, and where each list of equal ones begins and its length."""
     flat = ((number.astype(np.uint64) << np.uint64(32))[:, None] | values).ravel()

@@ -119,12 +119,9 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
             group, text, highest, place = (table.column(c).to_numpy() for c in ("group", "text_id", "highest", "place"))
             around = b"".join(table.column("around").to_pylist())
             values = np.frombuffer(around, dtype=np.uint32).reshape(len(text), -1)
-            found = list(method.meetings(group, text, highest, values))
-            if not found:
-                continue
-            one, start, end, other_id = (np.concatenate(c) for c in zip(*found))
-            begin = (place[one] >> 16) - method.left
-            yield batch_of(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=other_id, place=place[one])
+            for one, start, end, other_id in method.meetings(group, text, highest, values):
+                begin = (place[one] >> 16) - method.left
+                yield batch_of(text_id=text[one], first_word=begin + start, end_word=begin + end + extra, other_id=other_id, place=place[one])
 
     met = saved(met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long, place long"))
     # What a text shares at one place, it shares wherever it has the same around.

@@ -55,8 +55,13 @@ def join_releases(rows: DataFrame, released: DataFrame, key: str, with_cds: bool
     return null_safe_left_join(rows, released.select(*cols), key, "rel_entity_id")
 
 
+def distinct_releases(released: DataFrame, *facts: str) -> DataFrame:
+    """rel_entity_id and ``facts`` of the release rows, each once, with the number of its ``copies``."""
+    return released.groupBy(F.col("entityId").alias("rel_entity_id"), *facts).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, key: str = "entity_id") -> DataFrame:
-    """File facts, then one row per matching release row, for assay rows.
+    """File facts, then one row per different matching release row and the number of its ``copies``, for assay rows.
 
     Rows with a null key are split off once: they match no file and only the
     null-keyed release rows.  The rest join the inventory and the
@@ -65,9 +70,7 @@ def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, k
     """
     k = F.col(key)
     facts = file_facts(active)
-    rel = released.select(
-        F.col("entityId").alias("rel_entity_id"), "Data_Release", "CDS_Release"
-    )
+    rel = distinct_releases(released, "Data_Release", "CDS_Release")
     keyed = (
         rows.where(k.isNotNull())
         .join(facts, k == F.col("fid"), "left")

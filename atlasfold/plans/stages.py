@@ -21,7 +21,7 @@ from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.functions.text import sanitize_name
 from atlasfold.operators import catalog as cat
 from atlasfold.operators import conform, discovery, enrich, model, parsing, validation
-from atlasfold.operators.util import materialize
+from atlasfold.operators.util import materialize, null_safe_left_join
 from atlasfold.sources import tables as src
 
 
@@ -301,17 +301,22 @@ class Stages:
     def assay_with_releases(self) -> DataFrame:
         return enrich.join_releases(self.assay_rows, self.inputs.released_entities, "entity_id")
 
+    @cached_property
+    def accessory_rows(self) -> DataFrame:
+        return self.conformed.where(F.col("is_accessory") & ~F.col("is_assay"))
+
     @cached_property
     def accessory_with_releases(self) -> DataFrame:
-        rows = self.conformed.where(F.col("is_accessory") & ~F.col("is_assay"))
-        return enrich.join_releases(rows, self.inputs.released_entities, "link_id", with_cds=False)
+        return enrich.join_releases(self.accessory_rows, self.inputs.released_entities, "link_id", with_cds=False)
 
     @cached_property
     def published_rows(self) -> DataFrame:
         """All components' rows with every enrichment, before duplicate removal.
 
         Columns: component, pub, center, manifest_id, version, File_Size, md5,
-        Cloud_Storage_Path, Data_Release, CDS_Release, rel_entity_id.
+        Cloud_Storage_Path, Data_Release, CDS_Release, rel_entity_id, copies.
+        Equal release rows give one row with their number as ``copies``: rows
+        without an entity match all releases without one, and both grow with the data.
         """
         keep = ["component", "pub", "center", "manifest_id", "version"]
 
@@ -320,7 +325,9 @@ class Stages:
             return enrich.enrich_assay_rows(rows, self.active_files, self.inputs.released_entities).drop("entity_id")
 
         def accessory() -> DataFrame:
-            return self.accessory_with_releases.select(*keep, "rel_entity_id", "Data_Release")
+            rows = self.accessory_rows.select(*keep, "link_id")
+            releases = enrich.distinct_releases(self.inputs.released_entities, "Data_Release")
+            return null_safe_left_join(rows, releases, "link_id", "rel_entity_id").drop("link_id")
 
         def plain() -> DataFrame:
             return self.conformed.where(~F.col("is_assay") & ~F.col("is_accessory")).select(*keep)
@@ -335,12 +342,14 @@ class Stages:
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (kind() for kind in kinds))
         types = {name: "string" for name in ("md5", "Cloud_Storage_Path", "Data_Release", "CDS_Release", "rel_entity_id")}
         added = {"File_Size": "long"} | types
-        return rows.select(*keep, *((F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in added.items()))
+        columns = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in added.items()]
+        copies = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
+        return rows.select(*keep, *columns, copies.cast("long").alias("copies"))
 
     @cached_property
     def distinct_rows(self) -> DataFrame:
         """Published rows with repeats removed (nulls equal), all components at once."""
-        return self.published_rows.dropDuplicates()
+        return self.published_rows.drop("copies").dropDuplicates()
 
     # -- catalog -------------------------------------------------------------
     @cached_property

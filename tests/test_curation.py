@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict, deque
 
-from atlasfold.operators import catalog, profiles, provenance, rules
+from pyspark.sql import functions as F
+
+from atlasfold.operators import catalog, enrich, profiles, provenance, rules
 from atlasfold.operators.util import null_safe_left_join
 from atlasfold.plans import queries
 from tests.brute import Brute, items, label
@@ -198,3 +200,12 @@ def test_null_keys_match_null_keys(spark):
         for k, n in map(tuple, left.collect()):
             want.update([(k, n, r, v) for r, v in right if r == k] or [(k, n, None, None)])
         assert spark_rows(null_safe_left_join(left, table, "k", "r")) == want
+
+
+def test_equal_releases_without_an_entity_are_joined_once(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 2), ("a", 3), ("b", 4)], "entity_id string, n int")
+    facts = "id string, dataFileSizeBytes long, dataFileMD5Hex string, dataFileConcreteType string, dataFileBucket string, dataFileKey string"
+    released = [(None, "R1", "p")] * 5 + [(None, "R2", None), ("a", "R1", None), ("a", "R1", None)]
+    released = spark.createDataFrame(released, "entityId string, Data_Release string, CDS_Release string")
+    got = enrich.enrich_assay_rows(rows, spark.createDataFrame([], facts), released).select("n", "Data_Release", "copies")
+    assert sorted(map(tuple, got.collect())) == [(1, "R1", 5), (1, "R2", 1), (2, "R1", 5), (2, "R2", 1), (3, "R1", 2), (4, None, None)]

@@ -209,3 +209,10 @@ def test_equal_releases_without_an_entity_are_joined_once(spark):
     released = spark.createDataFrame(released, "entityId string, Data_Release string, CDS_Release string")
     got = enrich.enrich_assay_rows(rows, spark.createDataFrame([], facts), released).select("n", "Data_Release", "copies")
     assert sorted(map(tuple, got.collect())) == [(1, "R1", 5), (1, "R2", 1), (2, "R1", 5), (2, "R2", 1), (3, "R1", 2), (4, None, None)]
+
+
+def test_rows_without_a_key_are_dealt_over_many_tasks(spark):
+    left = spark.range(2000).selectExpr("cast(null as string) as k", "id").coalesce(1)
+    table = spark.createDataFrame([(None, "x")] * 3, "r string, label string")
+    joined = null_safe_left_join(left, table, "k", "r").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in joined) == 6000 and max(r["count"] for r in joined) < 600

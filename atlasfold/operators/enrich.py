@@ -60,8 +60,23 @@ def distinct_releases(released: DataFrame, *facts: str) -> DataFrame:
     return released.groupBy(F.col("entityId").alias("rel_entity_id"), *facts).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """Each different row once, with the number of its ``repeats``."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("repeats"))
+
+
+def each_release(rows: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each different row, none of which has a key, once with every one of the ``distinct_releases`` without an entity.
+
+    Repeats are counted before the join, which makes far more rows than it reads.
+    """
+    return join_each(counted(rows), releases.where("rel_entity_id is null"))
+
+
 def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, key: str = "entity_id") -> DataFrame:
-    """File facts, then one row per different matching release row and the number of its ``copies``, for assay rows.
+    """Each different assay row with its file facts, once for each different release of its file.
+
+    ``repeats`` is the number of equal rows, ``copies`` that of equal releases, null where there is none.
 
     Rows with a null key are split off once: they match no file and only the
     null-keyed release rows.  The rest join the inventory and the
@@ -83,4 +98,12 @@ def enrich_assay_rows(rows: DataFrame, active: DataFrame, released: DataFrame, k
         F.lit(None).cast("string").alias("md5"),
         F.lit(None).cast("string").alias("Cloud_Storage_Path"),
     )
-    return keyed.unionByName(join_each(unkeyed, rel.where("rel_entity_id is null")))
+    return counted(keyed).unionByName(each_release(unkeyed, rel))
+
+
+def link_accessory_rows(rows: DataFrame, released: DataFrame, key: str = "link_id") -> DataFrame:
+    """Each different accessory row once for each different release its link names, with ``repeats`` and ``copies`` as for assay rows."""
+    k = F.col(key)
+    rel = distinct_releases(released, "Data_Release")
+    keyed = rows.where(k.isNotNull()).join(rel, k == F.col("rel_entity_id"), "left")
+    return counted(keyed).unionByName(each_release(rows.where(k.isNull()), rel))

@@ -335,9 +335,7 @@ def published_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_rows_removed(spark: SparkSession, tables: str) -> DataFrame:
     s = _stages(spark, tables)
-    rows = s.published_rows
-    once = rows.groupBy(*(c for c in rows.columns if c != "copies")).agg(F.sum("copies").alias("copies"))
-    counts = once.groupBy("component").agg(F.sum("copies").alias("n_before"), F.count(F.lit(1)).alias("n_after"))
+    counts = s.published_rows.groupBy("component").agg(F.sum("copies").alias("n_before"), F.count(F.lit(1)).alias("n_after"))
     return counts.withColumn("n_removed", F.col("n_before") - F.col("n_after"))
 
 

@@ -21,7 +21,7 @@ from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.functions.text import sanitize_name
 from atlasfold.operators import catalog as cat
 from atlasfold.operators import conform, discovery, enrich, model, parsing, validation
-from atlasfold.operators.util import materialize, null_safe_left_join
+from atlasfold.operators.util import materialize
 from atlasfold.sources import tables as src
 
 
@@ -311,12 +311,13 @@ class Stages:
 
     @cached_property
     def published_rows(self) -> DataFrame:
-        """All components' rows with every enrichment, before duplicate removal.
+        """All components' different rows with every enrichment.
 
         Columns: component, pub, center, manifest_id, version, File_Size, md5,
         Cloud_Storage_Path, Data_Release, CDS_Release, rel_entity_id, copies.
-        Equal release rows give one row with their number as ``copies``: rows
-        without an entity match all releases without one, and both grow with the data.
+        Equal rows are one row with their number as ``copies``, counted before the
+        joins where these multiply rows: rows without an entity match all releases
+        without one, and both grow with the data.
         """
         keep = ["component", "pub", "center", "manifest_id", "version"]
 
@@ -326,11 +327,10 @@ class Stages:
 
         def accessory() -> DataFrame:
             rows = self.accessory_rows.select(*keep, "link_id")
-            releases = enrich.distinct_releases(self.inputs.released_entities, "Data_Release")
-            return null_safe_left_join(rows, releases, "link_id", "rel_entity_id").drop("link_id")
+            return enrich.link_accessory_rows(rows, self.inputs.released_entities).drop("link_id")
 
         def plain() -> DataFrame:
-            return self.conformed.where(~F.col("is_assay") & ~F.col("is_accessory")).select(*keep)
+            return enrich.counted(self.conformed.where(~F.col("is_assay") & ~F.col("is_accessory")).select(*keep))
 
         # A single component needs only the joins of its own kind, and reads only their tables.
         if self.only_component is None:
@@ -344,12 +344,12 @@ class Stages:
         added = {"File_Size": "long"} | types
         columns = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in added.items()]
         copies = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
-        return rows.select(*keep, *columns, copies.cast("long").alias("copies"))
+        return rows.select(*keep, *columns, (F.col("repeats") * copies).alias("copies"))
 
     @cached_property
     def distinct_rows(self) -> DataFrame:
         """Published rows with repeats removed (nulls equal), all components at once."""
-        return self.published_rows.drop("copies").dropDuplicates()
+        return self.published_rows.drop("copies")
 
     # -- catalog -------------------------------------------------------------
     @cached_property

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict, deque
 
 from pyspark.sql import functions as F
 
-from atlasfold.operators import catalog, enrich, profiles, provenance, rules
+from atlasfold.operators import catalog, enrich, profiles, provenance, rules, util
 from atlasfold.operators.util import null_safe_left_join
 from atlasfold.plans import queries
 from tests.brute import Brute, items, label
@@ -211,8 +211,26 @@ def test_equal_releases_without_an_entity_are_joined_once(spark):
     assert sorted(map(tuple, got.collect())) == [(1, "R1", 5), (1, "R2", 1), (2, "R1", 5), (2, "R2", 1), (3, "R1", 2), (4, None, None)]
 
 
+def test_equal_rows_without_an_entity_are_joined_once(spark):
+    rows = spark.createDataFrame([(None, 1)] * 3 + [("a", 2)] * 2, "entity_id string, n int")
+    facts = "id string, dataFileSizeBytes long, dataFileMD5Hex string, dataFileConcreteType string, dataFileBucket string, dataFileKey string"
+    released = spark.createDataFrame([(None, "R1", "p")] * 5 + [(None, "R2", None), ("a", "R1", None)], "entityId string, Data_Release string, CDS_Release string")
+    got = enrich.enrich_assay_rows(rows, spark.createDataFrame([], facts), released).select("n", "Data_Release", "repeats", "copies")
+    assert sorted(map(tuple, got.collect())) == [(1, "R1", 3, 5), (1, "R2", 3, 1), (2, "R1", 2, 1)]
+    got = enrich.link_accessory_rows(rows, released, "entity_id").select("n", "Data_Release", "repeats", "copies")
+    assert sorted(map(tuple, got.collect())) == [(1, "R1", 3, 5), (1, "R2", 3, 1), (2, "R1", 2, 1)]
+
+
 def test_rows_without_a_key_are_dealt_over_many_tasks(spark):
     left = spark.range(2000).selectExpr("cast(null as string) as k", "id").coalesce(1)
     table = spark.createDataFrame([(None, "x")] * 3, "r string, label string")
     joined = null_safe_left_join(left, table, "k", "r").groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in joined) == 6000 and max(r["count"] for r in joined) < 600
+
+
+def test_rows_without_a_key_are_dealt_over_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(util, "TASK_ROWS", 100)
+    left = spark.range(2000).selectExpr("cast(null as string) as k", "id")
+    table = spark.range(10).selectExpr("cast(null as string) as r", "id as label")
+    joined = null_safe_left_join(left, table, "k", "r").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in joined) == 20_000 and max(r["count"] for r in joined) <= 200

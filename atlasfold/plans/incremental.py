@@ -34,12 +34,14 @@ from pyspark.sql.utils import AnalysisException
 
 from atlasfold.config import DEFAULT_CONFIG, ConsolidationConfig
 from atlasfold.operators import validation
-from atlasfold.operators.util import checkpoint_dir, materialize
+from atlasfold.operators.util import broadcast_if, checkpoint_dir, materialize
 from atlasfold.plans import publish
 from atlasfold.plans import refresh as full
 from atlasfold.plans.stages import Inputs, Stages
 
 STATE = "_state"
+#: Manifests of a component whose ids every task may get, about 50 MB.
+FEW_MANIFESTS = 500_000
 
 
 def state_path(target_root: str, name: str) -> str:
@@ -118,10 +120,11 @@ def _carried_rows(spark: SparkSession, target_root: str, kept: DataFrame, specs:
     """Rows of unchanged accepted manifests, read back from the published tables.
 
     Each table's attribute columns become the published-cells array again;
-    file facts and releases are dropped, to be joined afresh.
+    file facts and releases are dropped, to be joined afresh.  The manifests'
+    ids go to the tables' rows, of which one manifest may have a large share.
     """
     frames = []
-    kept_by_component = {r["component"]: True for r in kept.select("component").distinct().collect()}
+    kept_by_component = {r["component"]: r["count"] for r in kept.groupBy("component").count().collect()}
     for component in sorted(kept_by_component):
         cols = specs.get(component)
         table = _read_or_none(spark, publish.table_path(target_root, component))
@@ -134,6 +137,7 @@ def _carried_rows(spark: SparkSession, target_root: str, kept: DataFrame, specs:
         ids = kept.where(F.col("component") == component).select(
             F.col("manifest_id").alias("_mid"), "is_assay", "is_accessory"
         )
+        ids = broadcast_if(ids, kept_by_component[component] <= FEW_MANIFESTS)
         names = {c.name: c.column_name for c in cols}
         rows = table.join(ids, table["Manifest_Id"] == ids["_mid"])
         entity = names.get("entityId") if "entityId" in [c.name for c in cols if c.source == "pub"] else None

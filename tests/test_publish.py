@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from atlasfold.plans import publish, queries
+from atlasfold.plans import incremental, publish, queries
 from atlasfold.plans.stages import Inputs, Stages
 from tests.compare import spark_rows
 
@@ -139,3 +139,19 @@ def test_one_table_needs_only_its_own_joins(spark, data_root):
     assert [r["component"] for r in own.conformed.select("component").distinct().collect()] == ["Demographics"]
     with pytest.raises(KeyError):
         publish.component_table(stages, "no such component")
+
+
+def test_rows_of_one_large_manifest_are_not_gathered_to_be_kept(spark, scratch):
+    columns = [("Id", "pub"), ("Center", "center"), ("Manifest_Id", "manifest_id"), ("Manifest_Version", "version")]
+    specs = {"Diagnosis": [publish.ColumnSpec(c, c, "string", "", source, 0) for c, source in columns]}
+    table = spark.range(100).selectExpr("string(id) as Id", "'c' as Center", "if(id < 90, 'm1', 'm2') as Manifest_Id", "1L as Manifest_Version")
+    table.write.parquet(publish.table_path(scratch, "Diagnosis"))
+    kept = spark.createDataFrame([("Diagnosis", "m1", False, False)], "component string, manifest_id string, is_assay boolean, is_accessory boolean")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        carried = incremental._carried_rows(spark, scratch, kept, specs)
+        assert carried.count() == 90
+        assert "SortMergeJoin" not in carried._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-from atlasfold.llm.passages import PASSAGE_WORDS, Meeting, Method, document_passages, shared_passages
+from atlasfold.llm.passages import PASSAGE_WORDS, Meeting, Method, passage_classes
 from atlasfold.llm.words import SHINGLE_WORDS, Words, minimisers, mix, shingles
 
 SIMILARITY = 0.8
@@ -103,10 +103,11 @@ def near_meetings(group: np.ndarray, text: np.ndarray, highest: np.ndarray, valu
     has at least one.  So each window meets all those that have one of the
     rarest shingles of a stretch.
 
-    Windows that have a stretch word for word in common are kin.  Each is linked
-    to the first of its kin, and to every near window that is not of its kin.
-    Kin meet each other, the ones with the most common content first, only
-    until every stretch has a near copy or none is left to meet.
+    Near texts are linked, directly or through others of the group.  So windows
+    meet only while their texts are not linked yet.  Those that have a stretch
+    word for word in common are kin; each meets the first of its kin first.
+    Then windows with a stretch that has no near copy yet meet the others, the
+    ones with the most common content first, until none is left to meet.
     """
     number = np.cumsum(np.concatenate([[0], group[1:] != group[:-1]]))
     rows = np.arange(len(group))
@@ -137,23 +138,45 @@ def near_meetings(group: np.ndarray, text: np.ndarray, highest: np.ndarray, valu
     row, probed = np.divmod(np.unique(np.concatenate(probes)), len(begins))
     row, probed = row[several[probed]], probed[several[probed]]
 
+    texts, linked = np.unique(text[rows], return_inverse=True)
+    root = list(range(len(texts)))
+
+    def top(a: int) -> int:
+        while root[a] != a:
+            root[a] = a = root[root[a]]
+        return a
+
     def shared(one: np.ndarray, two: np.ndarray, links: bool) -> Iterator[Meeting]:
-        """What pairs of windows share; without ``links``, only where it is the first near copy of a stretch."""
+        """What pairs of windows share, where it links their texts or is the first near copy of a stretch.
+
+        With ``links``, pairs of texts that are linked by now do not meet.
+        """
+        nonlocal linked
         differ = np.minimum(text[rows[one]], text[rows[two]]) != np.maximum(highest[rows[one]], highest[rows[two]])
         one, two = one[differ & (one != two)], two[differ & (one != two)]
-        for k in range(0, len(one), PAIRS):
-            a, b = one[k : k + PAIRS], two[k : k + PAIRS]
+        while len(one):
+            if links:
+                apart = linked[one] != linked[two]
+                one, two = one[apart], two[apart]
+            a, b, one, two = one[:PAIRS], two[:PAIRS], one[PAIRS:], two[PAIRS:]
             there, back = near_stretches(values[rows[a]], values[rows[b]]), near_stretches(values[rows[b]], values[rows[a]])
             both = there.any(axis=1) & back.any(axis=1)
-            for a, b, near in ((a[both], b[both], there[both]), (b[both], a[both], back[both])):
-                new = links | (near & open_[a]).any(axis=1)
+            a, b, there, back = a[both], b[both], there[both], back[both]
+            joins = np.zeros(len(a), dtype=bool)
+            for k in np.unique(linked[a] * len(root) + linked[b], return_index=True)[1].tolist():
+                low, high = sorted((top(int(linked[a[k]])), top(int(linked[b[k]]))))
+                root[high], joins[k] = low, low != high
+            if joins.any():
+                linked = np.array([top(k) for k in range(len(root))])[linked]
+            for a, b, near, new in ((a, b, there, joins), (b, a, back, np.zeros_like(joins))):
+                pair, start = np.nonzero(near & open_[a])
+                new[pair[np.unique(a[pair] * near.shape[1] + start, return_index=True)[1]]] = True
+                open_[a[pair], start] = False
                 a, b, near = a[new], b[new], near[new]
                 other = np.where(text[rows[b]] != text[rows[a]], text[rows[b]], highest[rows[b]])
                 # Else only this text has the other window, and further texts have this one: known as equal.
                 other = np.where(other != text[rows[a]], other, highest[rows[a]])
                 yield rows[a], near.argmax(axis=1), near.shape[1] - near[:, ::-1].argmax(axis=1) + WIDTH - 1, other
-                where, start = np.nonzero(near)
-                open_[a[where], start] = False
 
     kin, first = _kin(number[rows], values[rows])
     yield from shared(np.arange(len(rows)), first, links=True)
@@ -212,5 +235,8 @@ METHOD = Method(shingles, windows, near_meetings, WIDTH - 1, WIDTH, WIDTH)
 
 
 def near_duplicate_passages(documents: DataFrame) -> DataFrame:
-    """(doc_id, first_word, end_word, other_doc_id): passages of 50 words or more with near copies in other documents."""
-    return document_passages(documents, shared_passages(documents, METHOD))
+    """(doc_id, first_word, end_word, class_id): passages of 50 words or more with near copies in other documents.
+
+    Documents linked by near copies, directly or through others, have the same class_id, the lowest doc_id among them.
+    """
+    return passage_classes(documents, METHOD)

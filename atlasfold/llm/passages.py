@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasfold.llm.components import connected_components
 from atlasfold.llm.decontamination import words_of
 from atlasfold.llm.tables import distinct_texts, one_text_each, saved, text_key
 from atlasfold.llm.words import Words, by_bytes, mix, range_hashes, split_words, whole_groups
@@ -90,8 +91,20 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
         (place + after + extra).alias("end_word"),
         other,
     )
-    # One seed for each kind of surroundings, with the lowest and the highest text that have it.
     kinds = alike.select("key", F.col("lowest").alias("text_id"), "highest", "place")
+    within = alike.where("lowest = highest and n > 1").select("key", "same", F.col("place").alias("met_at"))
+    again = found.join(within, ["key", "same"]).where("place != met_at").select("text_id", "place", "met_at")
+    return merged(equal.union(compared(documents, kinds, again, method)))
+
+
+def compared(documents: DataFrame, kinds: DataFrame, again: DataFrame, method: Method) -> DataFrame:
+    """(text_id, first_word, end_word, other_id): what texts share around seeds with different surroundings.
+
+    ``kinds`` has one seed for each kind of surroundings, with the lowest and the
+    ``highest`` text that have it; ``again`` has the further places where a
+    single text has the same around as where its seed stands, ``met_at``.
+    """
+    extra = PASSAGE_WORDS - method.width
     groups = kinds.groupBy("key").agg(F.min("text_id").alias("first_text"), F.max("highest").alias("last_text"), F.count("*").alias("n"))
     parts = F.when(F.col("n") > GROUP_SEEDS, F.ceil(2 * F.col("n") / GROUP_SEEDS)).otherwise(1).cast("int").alias("parts")
     groups = groups.where("n > 1 and first_text < last_text").select("key", parts)
@@ -125,11 +138,56 @@ def shared_passages(documents: DataFrame, method: Method) -> DataFrame:
 
     met = saved(met.mapInArrow(matched, "text_id long, first_word long, end_word long, other_id long, place long"))
     # What a text shares at one place, it shares wherever it has the same around.
-    within = alike.where("lowest = highest and n > 1").select("key", "same", F.col("place").alias("met_at"))
-    shift = (place - F.shiftright("met_at", 16)).alias("shift")
-    again = found.join(within, ["key", "same"]).where("place != met_at").select("text_id", F.col("met_at").alias("place"), shift).distinct()
+    shift = (F.shiftright("place", 16) - F.shiftright("met_at", 16)).alias("shift")
+    again = again.select("text_id", F.col("met_at").alias("place"), shift).distinct()
     moved = met.join(again, ["text_id", "place"]).select("text_id", F.col("first_word") + F.col("shift"), F.col("end_word") + F.col("shift"), "other_id")
-    return merged(equal.union(met.drop("place")).union(moved))
+    return met.drop("place").union(moved)
+
+
+def passage_classes(documents: DataFrame, method: Method) -> DataFrame:
+    """(doc_id, first_word, end_word, class_id): each document's passages that other documents share, overlapping ones merged.
+
+    Documents that share a passage are of one class, named by its lowest doc_id.
+    A text that several documents have is, if it is long enough, one passage.
+    """
+    place, before, after = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    found = seeds_in_several_texts(all_seeds(documents, method))
+    equal = found.where((F.col("lowest") < F.col("highest")) & (before + after >= method.width)).select(
+        "text_id",
+        (place - before).alias("first_word"),
+        (place + after + PASSAGE_WORDS - method.width).alias("end_word"),
+        F.col("lowest").alias("other_id"),
+    )
+    again = found.where("lowest = highest and nth > 1").select("text_id", "place", "met_at")
+    spans = equal.union(saved(compared(documents, found.where("nth = 1"), again, method)))
+    roots = connected_components(saved(spans.select(F.col("text_id").alias("a"), F.col("other_id").alias("b")).distinct()))
+
+    narrow = documents.select("doc_id", text_key().alias("text_id"), F.octet_length("text").alias("bytes"))
+    texts = saved(narrow.groupBy("text_id").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"), F.max("bytes").alias("bytes")))
+    copied = texts.where((F.col("n") > 1) & (F.col("bytes") >= 2 * PASSAGE_WORDS - 1))
+    whole = one_text_each(documents, copied).select("text_id", F.lit(0).cast("long"), F.size(words_of(F.col("text"))).cast("long").alias("end_word"))
+    passages = merged(spans.drop("other_id").union(whole.where(F.col("end_word") >= PASSAGE_WORDS)), "text_id")
+
+    rooted = texts.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").select("text_id", "lowest", F.coalesce("root", "text_id").alias("root"))
+    names = rooted.groupBy("root").agg(F.min("lowest").alias("class_id"))
+    named = saved(passages.join(rooted, "text_id").join(names, "root").select("text_id", "first_word", "end_word", "class_id"))
+    return narrow.select("doc_id", "text_id").join(named, "text_id").drop("text_id")
+
+
+def seeds_in_several_texts(seeds: DataFrame) -> DataFrame:
+    """The seeds whose key several texts have, each with what is known of those with the same surroundings.
+
+    ``lowest`` and ``highest`` are the texts that have them; ``nth`` numbers the
+    seeds, and ``met_at`` is the place of the first.
+    """
+    # In this order each group below is read as it comes, after a single shuffle.
+    ordered = seeds.repartition("key").sortWithinPartitions("key", "same", "text_id", "place")
+    of_key, alike = Window.partitionBy("key"), Window.partitionBy("key", "same")
+    several = ordered.withColumn("several", F.min("text_id").over(of_key) < F.max("text_id").over(of_key)).where("several").drop("several")
+    in_turn = alike.orderBy("text_id", "place")
+    facts = {"nth": F.row_number().over(in_turn), "met_at": F.first("place").over(in_turn)}
+    facts |= {"lowest": F.min("text_id").over(alike), "highest": F.max("text_id").over(alike)}
+    return saved(several.withColumns(facts).drop("same"))
 
 
 def part_pairs(key: str, parts: str, number: Column) -> Column:
@@ -147,14 +205,15 @@ def surroundings(values: np.ndarray, first: np.ndarray, row: np.ndarray, place:
     return np.where(there, values[np.clip(at, 0, len(values) - 1)].astype(np.uint32) | np.uint32(1), np.uint32(0))
 
 
-def merged(spans: DataFrame) -> DataFrame:
-    """Overlapping or touching spans that a text shares with the same other text, as one."""
-    once = spans.select("text_id", "other_id", "first_word", "end_word").distinct()
-    order = Window.partitionBy("text_id", "other_id").orderBy("first_word", "end_word")
+def merged(spans: DataFrame, *by: str) -> DataFrame:
+    """Overlapping or touching spans as one, for each text and other text or as ``by`` says."""
+    by = by or ("text_id", "other_id")
+    once = spans.select(*by, "first_word", "end_word").distinct()
+    order = Window.partitionBy(*by).orderBy("first_word", "end_word")
     reach = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = once.withColumn("opens", (F.coalesce(reach, F.lit(-1)) < F.col("first_word")).cast("int"))
     counted = opens.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    together = counted.groupBy("text_id", "other_id", "passage")
+    together = counted.groupBy(*by, "passage")
     return together.agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")).drop("passage")
 
 

@@ -171,37 +171,46 @@ def test_windows_meet_all_near_ones():
     assert (found.any(axis=1) == expected.any(axis=1)).all()
 
 
-def test_near_windows_are_linked_or_have_a_first_one_in_common():
+def _lowest_linked(n, links):
+    """For each of ``n`` nodes, the lowest that links lead to."""
+    lowest = list(range(n))
+    while True:
+        before = list(lowest)
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+        if lowest == before:
+            return lowest
+
+
+def test_near_windows_are_linked_directly_or_through_others():
     rng = np.random.default_rng(9)
     width, n = 2 * compact_windows.WIDTH - 1, 150
-    values = np.repeat(rng.integers(1, 1 << 32, (1, width), dtype=np.uint32), n, axis=0)
+    values = rng.integers(1, 1 << 32, (3, width), dtype=np.uint32)[np.arange(n) % 3]
     for row in range(n):
-        values[row, rng.integers(0, width, rng.integers(1, 9))] = rng.integers(1, 1 << 32, dtype=np.uint32)
+        values[row, rng.integers(0, width, rng.integers(1, 12))] = rng.integers(1, 1 << 32, dtype=np.uint32)
     values[:, compact_windows.WIDTH - 1] = 7
     text, one_group = np.arange(n), np.zeros(n, dtype=np.int64)
-    links = {(r, o) for rows, _, _, others in compact_windows.near_meetings(one_group, text, text, values) for r, o in zip(rows.tolist(), others.tolist())}
-    starts = range(width - compact_windows.WIDTH + 1)
-    whole = [{values[r, s : s + compact_windows.WIDTH].tobytes() for s in starts} for r in range(n)]
-    direct = 0
+    links = [(r, o) for rows, _, _, others in compact_windows.near_meetings(one_group, text, text, values) for r, o in zip(rows.tolist(), others.tolist())]
+    near = []
     for a in range(n):
         others = np.arange(a)
         one = np.repeat(values[a : a + 1], a, axis=0)
-        near = compact_windows.near_stretches(one, values[others]).any(axis=1) & compact_windows.near_stretches(values[others], one).any(axis=1)
-        for b in np.flatnonzero(near).tolist():
-            first = next((c for s in whole[a] & whole[b] for c in range(n) if s in whole[c] and {(a, c), (b, c)} <= links | {(c, c)}), None)
-            assert {(a, b), (b, a)} <= links or first is not None
-            direct += not whole[a] & whole[b]
-    assert direct > 100
+        both = compact_windows.near_stretches(one, values[others]).any(axis=1) & compact_windows.near_stretches(values[others], one).any(axis=1)
+        near += [(a, b) for b in np.flatnonzero(both).tolist()]
+    assert set(links) <= set(near) | {(b, a) for a, b in near}
+    assert _lowest_linked(n, links) == _lowest_linked(n, near)
+    # Each pair of near windows would be far more.
+    assert len(near) > 1000 and len(links) < 6 * n
 
 
-def test_every_link_between_edited_copies(spark):
+def test_every_edited_copy_is_in_one_class(spark):
     # The method may miss a pair at the threshold, with a probability under 1 %; it misses none of these texts.
     rng = random.Random(16)
-    passage = prose(rng, 60).split()
-    copies = [[*passage[:30], f"edited{k}", *passage[31:]] for k in range(5)]
+    passage, other = prose(rng, 60).split(), prose(rng, 60)
+    copies = [[*passage[:30], f"edited{k}", *passage[31:]] for k in range(5)] + [[other]] * 2
     rows = [(i, f"{prose(rng, 80)} {' '.join(c)} {prose(rng, 80)}", None, "x") for i, c in enumerate(copies)]
     found = compact_windows.near_duplicate_passages(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {(r["doc_id"], r["other_doc_id"]) for r in found} == {(a, b) for a in range(5) for b in range(5) if a != b}
+    assert sorted((r["doc_id"], r["class_id"]) for r in found) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 5), (6, 5)]
 
 
 def test_all_parts_of_a_key_meet(spark):

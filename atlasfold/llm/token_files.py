@@ -22,8 +22,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atlasfold.llm.tables import saved, sized_for_join
+from atlasfold.llm.token_counts import byte_symbols
 from atlasfold.llm.vocabularies import Remembered, spaced_words
 from atlasfold.llm.words import by_bytes
 
@@ -42,7 +46,10 @@ FILE_BYTES = 32 << 20
 #: The dictionary is trained on the openings of so many documents, of so many characters each; its size in bytes.
 SAMPLED_DOCUMENTS, SAMPLED_CHARACTERS, DICTIONARY_BYTES = 1000, 4096, 32 << 10
 
-MARKS = ".,;:!?"
+#: Words that byte-level vocabularies never cut before merging: Latin, Cyrillic, Chinese and Korean letters that every Unicode version has.
+LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ一-龥가-힣]+")
+#: The symbols of such vocabularies by byte.
+SYMBOLS = "".join(byte_symbols())
 
 
 class TextEncoder:
@@ -54,13 +61,22 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         self._special = [token["content"] for token in spec["added_tokens"]]
-        self._by_word = (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel" and not spec["normalizer"] and not spec["pre_tokenizer"]["add_prefix_space"]
+        cut = spec["pre_tokenizer"] or {}
+        self._by_word = cut.get("type") == "ByteLevel" and not spec["normalizer"] and not cut["add_prefix_space"] and cut.get("use_regex", True)
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._merge = self._tokenizer.model.tokenize
+        self._bytes = [i.to_bytes(self.id_type.itemsize, "little") for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
         self._words = Remembered(self._word)
 
     def _word(self, word: str) -> bytes:
-        # A mark after a letter begins a token, so words that differ in their last marks share their ids.
-        stem = word.rstrip(MARKS)
+        if LETTERS.fullmatch(word):
+            # There is nothing to cut, so the library's model alone gives the same ids in a third of the time.
+            symbols = word.replace(" ", SYMBOLS[32]) if word.isascii() else charmap_decode(word.encode(), "strict", SYMBOLS)[0]
+            return b"".join([self._bytes[token.id] for token in self._merge(symbols)])
+        # A letter after a line feed and a mark after a letter begin a token, so words that differ in these share their ids.
+        if word[:1] == "\n" and word[1:2].isalpha():
+            return self._words["\n"] + self._words[word[1:]]
+        stem = word.rstrip(punctuation)
         if stem != word and stem[-1:].isalpha():
             return self._words[stem] + self._words[word[len(stem) :]]
         return self._whole(word)

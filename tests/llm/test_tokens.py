@@ -58,6 +58,20 @@ def test_token_files_without_rows_and_ids(spark, scratch, vocabularies):
     assert [(r["doc_id"], r["start"], r["n_tokens"]) for r in got] == [(None, 0, 3), (-3, 3, 1)]
 
 
+def test_only_words_that_need_cutting_are_cut(vocabularies):
+    with open(vocabularies[0], encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    whole, cut = encoder._whole, []
+    encoder._whole = lambda text: cut.append(text) or whole(text)
+    text = "Plain words, größer!\nЕщё слова; 中文 한국어***"
+    assert encoder.encode(text) == whole(text)
+    assert cut and not any(character.isalpha() for part in cut for character in part)
+
+    letters = [c for c in map(chr, range(0xD800)) if token_files.LETTERS.fullmatch(c)]
+    text = " ".join(f"{c} a{c}b{c}" for c in letters)
+    assert len(letters) > 30_000 and encoder.encode(text) == whole(text)
+
+
 def test_token_file_refuses_another_dictionary():
     content = token_files.pack(0, [(1, 0, b"")], hashlib.sha256(b"one").hexdigest(), 2)
     with pytest.raises(ValueError, match="another dictionary"):
